@@ -1,0 +1,22 @@
+"""Every job that has reference SQL returns the same rows as DuckDB running that SQL."""
+
+import os
+
+import pytest
+
+from quayline.plans import jobs
+from quayline.plans.reference_sql import reference_sql, reference_sql_names
+from tests.conftest import data_root
+from tests.frames import assert_same_rows, duckdb_result
+
+FOLDERS = ["sf0.001", "sf0.01"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_job_matches_reference_sql(spark, name, folder):
+    path = os.path.join(data_root(), folder)
+    job = getattr(jobs, name)
+    got = job(spark, path).toPandas()
+    ref = duckdb_result(path, reference_sql(name))
+    assert_same_rows(got, ref, name)
