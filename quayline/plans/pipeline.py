@@ -59,11 +59,18 @@ def commit_cleaned(spark: SparkSession, folder: str, table: str, out_root: str,
     """Clean one raw table, commit it with its before/after profile, and return it as stored."""
     ds = BY_TABLE[table]
     fp = _fingerprint(spark, folder, [table], fmt)
-    raw = read_table(spark, folder, table)
-    cleaned = ds.clean(raw)
+
+    def cleaned() -> DataFrame:
+        return ds.clean(read_table(spark, folder, table))
+
     path = commit_table(spark, cleaned, out_root, ds.output, fp, fmt, options=_options(fmt))
-    stored = read_committed(spark, path, fmt, schema=cleaned.schema, options=_options(fmt))
-    profile = quality_profile(raw, f"{ds.output}:before", "file").unionByName(quality_profile(stored, f"{ds.output}:after", "file"))
+    schema = cleaned().schema if fmt == "csv" else None
+    stored = read_committed(spark, path, fmt, schema=schema, options=_options(fmt))
+
+    def profile() -> DataFrame:
+        before = quality_profile(read_table(spark, folder, table), f"{ds.output}:before", "file")
+        return before.unionByName(quality_profile(stored, f"{ds.output}:after", "file"))
+
     commit_table(spark, profile, out_root, f"{ds.output}_profile", fp)
     return stored
 
@@ -90,21 +97,29 @@ def clean_all_datasets(spark: SparkSession, folder: str, out_root: str, fmt: str
     raw = {d.table: read_table(spark, folder, d.table) for d in DATASETS}
     stored = {d.output: commit_cleaned(spark, folder, d.table, out_root, fmt) for d in DATASETS}
     fp = _fingerprint(spark, folder, [d.table for d in DATASETS], fmt)
-    report_path = commit_table(spark, quality_report(stored), out_root, "quality_report", fp)
-    actions = [d.actions(spark, raw[d.table], stored[d.output], order=i + 1) for i, d in enumerate(DATASETS)]
-    log_path = commit_table(spark, number_steps(actions), out_root, "etl_log", fp, fmt, options=_options(fmt))
-    summary_rows = [
-        spark.range(1).select(
-            F.lit(d.label).alias("dataset"),
-            raw[d.table].select(F.count(F.lit(1))).scalar().cast("bigint").alias("rows_in"),
-            stored[d.output].select(F.count(F.lit(1))).scalar().cast("bigint").alias("rows_out"),
-        )
-        for d in DATASETS
-    ]
-    summary = summary_rows[0]
-    for s in summary_rows[1:]:
-        summary = summary.unionByName(s)
-    summary_path = commit_table(spark, summary.coalesce(1), out_root, "run_summary", fp)
+    report_path = commit_table(spark, lambda: quality_report(stored), out_root, "quality_report", fp)
+
+    def log() -> DataFrame:
+        actions = [d.actions(spark, raw[d.table], stored[d.output], order=i + 1) for i, d in enumerate(DATASETS)]
+        return number_steps(actions)
+
+    log_path = commit_table(spark, log, out_root, "etl_log", fp, fmt, options=_options(fmt))
+
+    def summary() -> DataFrame:
+        rows = [
+            spark.range(1).select(
+                F.lit(d.label).alias("dataset"),
+                raw[d.table].select(F.count(F.lit(1))).scalar().cast("bigint").alias("rows_in"),
+                stored[d.output].select(F.count(F.lit(1))).scalar().cast("bigint").alias("rows_out"),
+            )
+            for d in DATASETS
+        ]
+        out = rows[0]
+        for r in rows[1:]:
+            out = out.unionByName(r)
+        return out.coalesce(1)
+
+    summary_path = commit_table(spark, summary, out_root, "run_summary", fp)
     log_schema = None
     if fmt == "csv":
         log_schema = "step BIGINT, dataset STRING, action STRING, detail STRING, n_affected BIGINT, lignes_avant BIGINT, lignes_apres BIGINT, timestamp STRING"

@@ -14,6 +14,7 @@ import hashlib
 import json
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,7 +81,7 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 def commit_table(
     spark: SparkSession,
-    df: DataFrame,
+    df: DataFrame | Callable[[], DataFrame],
     root: str,
     name: str,
     fingerprint: str,
@@ -91,11 +92,14 @@ def commit_table(
     """Write ``df`` as table ``name`` for ``fingerprint`` unless that version is already committed.
 
     Returns the committed folder. The write goes to a staging folder unique to this call
-    and is published with a single rename, so readers never see a partial table.
+    and is published with a single rename, so readers never see a partial table. ``df``
+    may be a function building the DataFrame, so nothing is planned for a committed table.
     """
     final = committed_path(root, name, fingerprint)
     if is_committed(spark, final):
         return final
+    if callable(df):
+        df = df()
     staging = f"{root.rstrip('/')}/{name}/_staging-{fingerprint}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
