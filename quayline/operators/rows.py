@@ -34,10 +34,15 @@ def table_flag(df: DataFrame, predicate: Column) -> Column:
     return F.coalesce(df.select(F.bool_or(predicate)).scalar(), F.lit(False))
 
 
-def keep_positive(df: DataFrame, column: str) -> DataFrame:
-    """If any value of ``column`` is <= 0 keep only rows where it is > 0 (NULLs go too); else keep all."""
+def keep_positive(df: DataFrame, column: str, guard: Column | None = None) -> DataFrame:
+    """If any value of ``column`` is <= 0 keep only rows where it is > 0 (NULLs go too); else keep all.
+
+    ``guard`` supplies the "any value <= 0" flag when ``df`` is only part of the table
+    (a streaming job cleaning one group of keys passes the flag of everything received).
+    """
     c = F.col(column)
-    return df.filter(~table_flag(df, c <= 0) | (c > 0))
+    flag = table_flag(df, c <= 0) if guard is None else guard
+    return df.filter(~flag | (c > 0))
 
 
 def scalar(df: DataFrame, agg: Column) -> Column:

@@ -45,13 +45,14 @@ def repaired_minutes(distance: Column) -> Column:
     return round_half_even(distance / F.lit(REPAIR_SPEED_KMH) * F.lit(60.0), 0)
 
 
-def distance_filter(raw: DataFrame) -> DataFrame:
-    return keep_positive(raw, "distance_km")
+def distance_filter(raw: DataFrame, guard: Column | None = None) -> DataFrame:
+    return keep_positive(raw, "distance_km", guard)
 
 
-def clean_routes(raw: DataFrame) -> DataFrame:
+def clean_routes(raw: DataFrame, distance_guard: Column | None = None) -> DataFrame:
+    """Clean routes; ``distance_guard`` overrides the table-wide "any distance <= 0" flag."""
     dist, mins = F.col("distance_km"), F.col("duration_minutes")
-    df = distance_filter(raw).withColumn(
+    df = distance_filter(raw, distance_guard).withColumn(
         "duration_minutes", F.when(needs_repair(dist, mins), repaired_minutes(dist)).otherwise(mins)
     )
     df = df.withColumns(
