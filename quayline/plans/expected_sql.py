@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, kept beside each job's code.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return, kept beside each job's code.
 
 Each ``<job>.sql`` reads the raw tables as views named after them (``country_scores``,
 ``port_index``, ``trade_flows``, ``waterway_transits``, ``route_legs``) and is used to
@@ -13,7 +13,7 @@ _HERE = Path(__file__).parent
 _FOLDERS = [_HERE / "cleaning", _HERE / "analyses"]
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     for folder in _FOLDERS:
         p = folder / f"{name}.sql"
         if p.exists():
@@ -21,5 +21,5 @@ def reference_sql(name: str) -> str | None:
     return None
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))

@@ -71,7 +71,7 @@ def assert_same_rows(spark_pdf: pd.DataFrame, ref_pdf: pd.DataFrame, name: str =
     assert list(spark_pdf.columns) == cols, f"{name}: columns {list(spark_pdf.columns)} != {cols}"
     a = sorted(rows_of(spark_pdf, cols), key=_key)
     b = sorted(rows_of(ref_pdf, cols), key=_key)
-    assert len(a) == len(b), f"{name}: {len(a)} rows != {len(b)} reference rows"
+    assert len(a) == len(b), f"{name}: {len(a)} rows != {len(b)} expected rows"
     bad = []
     for ra, rb in zip(a, b):
         if not all(_close(x, y, rel) for x, y in zip(ra, rb)):
