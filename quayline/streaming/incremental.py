@@ -78,7 +78,7 @@ class KeyedCleaner:
     clean: Callable[[DataFrame, dict[str, Column]], DataFrame]
     flags: dict[str, Column] = field(default_factory=dict)
     side_outputs: dict[str, Callable[[DataFrame, dict[str, Column]], DataFrame]] = field(default_factory=dict)
-    buckets: int = 64
+    buckets: int = 32
 
     @property
     def landing(self) -> str:
@@ -96,7 +96,7 @@ class KeyedCleaner:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        landed = batch.withColumn(BUCKET, self.bucket_of())
+        landed = batch.withColumn(BUCKET, self.bucket_of()).repartition(BUCKET)
         publish(spark, landed, f"{self.landing}/{BATCH}={batch_id}", partition_by=[BUCKET])
         flag_row = batch.agg(
             F.count(F.lit(1)).alias("__rows"),
@@ -140,7 +140,7 @@ class KeyedCleaner:
         if exists(spark, f"{versions_final}/{SUCCESS}"):
             return
         staging = f"{root}/_staging-{BATCH}{batch_id}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
+        df.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
         fs, _ = _jvm_path(spark, staging)
         jvm = spark.sparkContext._jvm
         for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)):
