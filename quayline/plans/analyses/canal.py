@@ -92,3 +92,27 @@ def traffic_timeline(suez: DataFrame, markers=MARKERS, height: float = 0.9) -> D
         "_ord", "waterway", "date", "total_transits", "peak", "marker",
         F.when(F.col("marker").isNotNull(), F.lit(height) * F.col("peak")).alias("marker_height"),
     )
+
+
+def waterway_calendar_check(suez: DataFrame) -> DataFrame:
+    """Months between a waterway's first and last valid month reported other than once.
+
+    ``status`` is ``missing`` (no report) or ``repeated`` (more than one). The calendar
+    of each waterway is generated from its own span, one row per month, and joined with
+    the per-month report counts.
+    """
+    dated = with_dates(suez).select("waterway", F.trunc(F.col("date").cast("date"), "month").alias("__m"))
+    counts = dated.groupBy("waterway", "__m").agg(F.count(F.lit(1)).alias("__n"))
+    span = dated.groupBy("waterway").agg(F.min("__m").alias("__lo"), F.max("__m").alias("__hi"))
+    months = span.select("waterway", F.explode(F.sequence("__lo", "__hi", F.expr("INTERVAL 1 MONTH"))).alias("__m"))
+    n = F.coalesce(F.col("__n"), F.lit(0)).cast("bigint")
+    return (
+        months.join(counts, on=["waterway", "__m"], how="left")
+        .filter(n != 1)
+        .select(
+            "waterway",
+            F.date_format("__m", "yyyy-MM").alias("year_month"),
+            n.alias("n_reports"),
+            F.when(n == 0, F.lit("missing")).otherwise(F.lit("repeated")).alias("status"),
+        )
+    )

@@ -89,3 +89,31 @@ def approx_cities_per_port(routes: DataFrame, rsd: float | None = None) -> DataF
         F.sum("__n").cast("bigint").alias("n_routes"),
         F.count("destination_city").cast("bigint").alias("n_cities"),
     )
+
+
+def port_alternatives_by_risk(
+    cleaned_routes: DataFrame, cleaned_ports: DataFrame, k: int = 3, excluded=("Critique",)
+) -> DataFrame:
+    """For each city the k nearest ports by road distance, skipping ports in an excluded risk class.
+
+    A port name listed in several economies is skipped if any of its listings is
+    excluded, and carries its highest risk score. Ports are aggregated to one row per
+    name before the join, so the routes are not shuffled for it when that table is
+    small enough to broadcast.
+    """
+    risk = (
+        cleaned_ports.filter(F.col("port_name").isNotNull())
+        .groupBy(F.col("port_name").alias("start_port"))
+        .agg(
+            F.max("risk_score").alias("port_risk_score"),
+            F.coalesce(F.bool_or(F.col("risk_category").isin(list(excluded))), F.lit(False)).alias("__blocked"),
+        )
+    )
+    usable = cleaned_routes.filter(
+        F.col("destination_city").isNotNull() & F.col("start_port").isNotNull() & F.col("distance_km").isNotNull()
+    )
+    kept = usable.join(risk, on="start_port", how="left").filter(~F.coalesce(F.col("__blocked"), F.lit(False)))
+    ranked = top_k_per_group(
+        kept, ["destination_city"], k, [F.col("distance_km").asc(), F.col("start_port").asc()], position="choice"
+    )
+    return ranked.select("destination_city", "choice", "start_port", "distance_km", "duration_hours", "port_risk_score")

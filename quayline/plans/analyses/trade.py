@@ -48,3 +48,32 @@ def trade_summary(trade: DataFrame) -> DataFrame:
     totals = _group_totals(trade.filter(F.col("flow") == EXPORT), "reporter")
     best = totals.orderBy(F.col("__total").desc(), F.col("reporter").asc()).limit(1)
     return stats.select("n_rows", "mean_value_billion", best.select("reporter").scalar().alias("top_exporter"))
+
+
+def trade_partner_concentration(cleaned_trade: DataFrame) -> DataFrame:
+    """Per reporter and year: export partners, total, the top partner's share and the HHI.
+
+    HHI is the sum of squared partner shares (1 for a single partner). Two stacked
+    aggregates: per partner, then per reporter and year; ties for the top partner go to
+    the smaller partner text.
+    """
+    exports = cleaned_trade.filter(
+        (F.col("flow") == EXPORT) & F.col("reporter").isNotNull() & F.col("partner").isNotNull() & F.col("year").isNotNull()
+    )
+    per_partner = exports.groupBy("year", "reporter", "partner").agg(F.sum("trade_value_usd").alias("__v"))
+    per = per_partner.groupBy("year", "reporter").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_partners"),
+        F.sum("__v").alias("exports_usd"),
+        F.min_by(
+            "partner",
+            F.struct(F.coalesce(-F.col("__v"), F.lit(float("inf"))).alias("a"), F.col("partner").alias("b")),
+        ).alias("top_partner"),
+        F.max("__v").alias("__top"),
+        F.sum(F.col("__v") * F.col("__v")).alias("__sq"),
+    )
+    total = F.col("exports_usd")
+    return per.select(
+        "year", "reporter", "n_partners", "exports_usd", "top_partner",
+        F.try_divide(F.col("__top"), total).alias("top_share"),
+        F.try_divide(F.col("__sq"), total * total).alias("hhi"),
+    )

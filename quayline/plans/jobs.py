@@ -186,6 +186,10 @@ def trade_balance_by_pair(spark: SparkSession, folder: str) -> DataFrame:
     return trade.trade_balance_by_pair(trade.trade_filters(_t(spark, folder, "trade_flows")))
 
 
+def trade_partner_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return trade_a.trade_partner_concentration(trade.clean_trade(_t(spark, folder, "trade_flows")))
+
+
 def trade_rule_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     rows = trade.trade_rule_quarantine(_t(spark, folder, "trade_flows"))
     return _quarantine(spark, folder, "trade_flows", "trade_rule_quarantine", rows)
@@ -217,6 +221,10 @@ def canal_zscore_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return canal.canal_zscore_outliers(_t(spark, folder, "waterway_transits"))
 
 
+def waterway_calendar_check(spark: SparkSession, folder: str) -> DataFrame:
+    return canal_a.waterway_calendar_check(_t(spark, folder, "waterway_transits"))
+
+
 # Routes.
 
 def distance_vs_duration(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,6 +247,12 @@ def alternative_ports_for_city(spark: SparkSession, folder: str) -> DataFrame:
     return routes_a.alternative_ports_for_city(routes.clean_routes(_t(spark, folder, "route_legs")))
 
 
+def port_alternatives_by_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return routes_a.port_alternatives_by_risk(
+        routes.clean_routes(_t(spark, folder, "route_legs")), ports.clean_ports(_t(spark, folder, "port_index"))
+    )
+
+
 def route_speed_check(spark: SparkSession, folder: str) -> DataFrame:
     return routes.route_speed_check(_t(spark, folder, "route_legs"))
 
