@@ -22,6 +22,7 @@ from quayline.plans.cleaning.lpi import clean_lpi, lpi_actions
 from quayline.plans.cleaning.ports import clean_ports, ports_actions
 from quayline.plans.cleaning.routes import clean_routes, routes_actions
 from quayline.plans.cleaning.trade import clean_trade, trade_actions
+from quayline.sources.csv import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from quayline.sources.storage import commit_table, input_fingerprint, read_committed
 from quayline.sources.tables import read_table, table_path
 
@@ -44,11 +45,10 @@ DATASETS = [
 ]
 BY_TABLE = {d.table: d for d in DATASETS}
 
-CSV_OPTIONS = {"header": "true", "escape": '"'}
-
-
-def _options(fmt: str):
-    return CSV_OPTIONS if fmt == "csv" else None
+def _options(fmt: str, reading: bool = False):
+    if fmt != "csv":
+        return None
+    return CSV_READ_OPTIONS if reading else CSV_WRITE_OPTIONS
 
 
 def _fingerprint(spark: SparkSession, folder: str, tables, fmt: str) -> str:
@@ -65,7 +65,7 @@ def commit_cleaned(spark: SparkSession, folder: str, table: str, out_root: str,
 
     path = commit_table(spark, cleaned, out_root, ds.output, fp, fmt, options=_options(fmt))
     schema = cleaned().schema if fmt == "csv" else None
-    stored = read_committed(spark, path, fmt, schema=schema, options=_options(fmt))
+    stored = read_committed(spark, path, fmt, schema=schema, options=_options(fmt, reading=True))
 
     def profile() -> DataFrame:
         before = quality_profile(read_table(spark, folder, table), f"{ds.output}:before", "file")
@@ -127,5 +127,5 @@ def clean_all_datasets(spark: SparkSession, folder: str, out_root: str, fmt: str
         summary=read_committed(spark, summary_path),
         cleaned=stored,
         quality_report=read_committed(spark, report_path),
-        audit_log=read_committed(spark, log_path, fmt, schema=log_schema, options=_options(fmt)),
+        audit_log=read_committed(spark, log_path, fmt, schema=log_schema, options=_options(fmt, reading=True)),
     )

@@ -70,3 +70,19 @@ def test_csv_round_trip_keeps_values(spark):
     write_csv(df, os.path.join(folder, "out"))
     back = read_csv_table(spark, os.path.join(folder, "out"), ROUTE_LEGS).orderBy("_ord").collect()
     assert [tuple(r) for r in back] == [tuple(r) for r in df.orderBy("_ord").collect()]
+
+
+def test_cleaning_run_writes_csv_outputs_that_read_back_equal(spark):
+    from quayline.plans.pipeline import clean_all_datasets
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.001")
+    as_parquet = clean_all_datasets(spark, folder, tempfile.mkdtemp(prefix="run-pq-"))
+    as_csv = clean_all_datasets(spark, folder, tempfile.mkdtemp(prefix="run-csv-"), fmt="csv")
+    for name, stored in as_parquet.cleaned.items():
+        other = as_csv.cleaned[name].select(*stored.columns)
+        assert stored.exceptAll(other).count() == 0 and other.exceptAll(stored).count() == 0, name
+    key = ["file", "n_rows", "n_columns", "missing_cells", "duplicate_rows"]
+    assert sorted(map(tuple, as_parquet.quality_report.select(*key).collect())) == sorted(map(tuple, as_csv.quality_report.select(*key).collect()))
+    cols = ["step", "dataset", "action", "n_affected", "lignes_avant", "lignes_apres"]
+    assert sorted(map(tuple, as_parquet.audit_log.select(*cols).collect())) == sorted(map(tuple, as_csv.audit_log.select(*cols).collect()))
