@@ -28,12 +28,6 @@ def dimension_correlations(lpi: DataFrame, columns=DIMENSION_COLUMNS) -> DataFra
     return correlation_matrix(lpi, list(columns))
 
 
-def focus_row(lpi: DataFrame, iso3: str, fields) -> DataFrame:
-    """One row: the given fields of the lowest-position row whose iso3 equals ``iso3`` (NULL if none)."""
-    pick = F.when(F.col("iso3") == F.lit(iso3), F.col("_ord"))
-    return lpi.agg(*[F.min_by(f, pick).alias(f) for f in fields])
-
-
 def country_vs_world(lpi: DataFrame, iso3: str = "MAR") -> DataFrame:
     pick = F.when(F.col("iso3") == F.lit(iso3), F.col("_ord"))
     return lpi.agg(

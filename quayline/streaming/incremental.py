@@ -98,17 +98,14 @@ class KeyedCleaner:
         spark = batch.sparkSession
         landed = batch.withColumn(BUCKET, self.bucket_of()).repartition(BUCKET)
         publish(spark, landed, f"{self.landing}/{BATCH}={batch_id}", partition_by=[BUCKET])
-        flag_row = batch.agg(
-            F.count(F.lit(1)).alias("__rows"),
-            *[F.coalesce(F.bool_or(p), F.lit(False)).alias(n) for n, p in self.flags.items()],
-        )
-        publish(spark, flag_row.coalesce(1), f"{self.stats}/{BATCH}={batch_id}")
-        all_flags = spark.read.option("basePath", self.stats).parquet(f"{self.stats}/{BATCH}=*").filter(
-            F.col(BATCH) <= batch_id
-        )
         flips = False
         flag_values = {}
         if self.flags:
+            flag_row = batch.agg(*[F.coalesce(F.bool_or(p), F.lit(False)).alias(n) for n, p in self.flags.items()])
+            publish(spark, flag_row.coalesce(1), f"{self.stats}/{BATCH}={batch_id}")
+            all_flags = spark.read.option("basePath", self.stats).parquet(f"{self.stats}/{BATCH}=*").filter(
+                F.col(BATCH) <= batch_id
+            )
             row = all_flags.agg(
                 *[F.coalesce(F.bool_or(F.when(F.col(BATCH) < batch_id, F.col(n))), F.lit(False)).alias(f"b_{n}") for n in self.flags],
                 *[F.coalesce(F.bool_or(n), F.lit(False)).alias(n) for n in self.flags],
@@ -121,8 +118,7 @@ class KeyedCleaner:
         if flips:
             touched = list(range(self.buckets))
         else:
-            batch_rows = spark.read.parquet(f"{self.landing}/{BATCH}={batch_id}")
-            touched = sorted(r[0] for r in batch_rows.select(BUCKET).distinct().collect())
+            touched = self._landed_buckets(spark, batch_id)
             if not touched:
                 return
             rows = rows.filter(F.col(BUCKET).isin(touched))
@@ -133,6 +129,16 @@ class KeyedCleaner:
         for name, df in outputs.items():
             self._publish_buckets(spark, df, self.output(name), batch_id, touched)
 
+    def _landed_buckets(self, spark: SparkSession, batch_id: int) -> list[int]:
+        """Buckets present in a landed batch, read from its folder names (no Spark job)."""
+        fs, p = _jvm_path(spark, f"{self.landing}/{BATCH}={batch_id}")
+        out = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(f"{BUCKET}="):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
     def _publish_buckets(self, spark: SparkSession, df: DataFrame, root: str, batch_id: int, touched) -> None:
         """Publish the touched buckets of ``df`` as ``data/bucket=<b>/batch=<id>``, then list them
         as versions of this batch (so a bucket that became empty is empty for readers too)."""
