@@ -34,7 +34,7 @@ def histogram(df: DataFrame, value: str | Column, bins: int, keys: Sequence[str]
 
     Returns ``keys..., bin, bin_lo, bin_hi, n``. Two aggregates: the range per group, then
     the counts per (group, bin), which are partial-aggregated before the shuffle; the
-    range table has one row per group.
+    range table has one row per group (for the whole table, one scalar subquery).
     """
     keys = list(keys)
     v = F.col(value) if isinstance(value, str) else value
@@ -50,13 +50,20 @@ def histogram(df: DataFrame, value: str | Column, bins: int, keys: Sequence[str]
         placed = vals.join(rng, on=keys, how="inner")
         lo, w = F.col("__lo"), F.col("__w")
     else:
-        lo = rng.select("__lo").scalar()
-        w = rng.select("__w").scalar()
+        m = rng.select(F.struct("__lo", "__w").alias("m")).scalar()
+        lo, w = m.getField("__lo"), m.getField("__w")
         placed = vals
     counts = placed.groupBy(*keys, bin_index(F.col("__v"), lo, w, bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("__n")
     )
-    domain = rng.select(*keys, "__lo", "__w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    if keys:
+        domain = rng.select(*keys, "__lo", "__w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    else:
+        domain = (
+            df.sparkSession.range(bins)
+            .select(F.col("id").cast("int").alias("bin"), lo.alias("__lo"), w.alias("__w"))
+            .filter(F.col("__lo").isNotNull())
+        )
     out = domain.join(counts, on=[*keys, "bin"], how="left")
     b = F.col("bin").cast("double")
     return out.select(

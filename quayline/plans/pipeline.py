@@ -57,6 +57,10 @@ def _fingerprint(spark: SparkSession, folder: str, tables, fmt: str) -> str:
 
 def commit_cleaned(spark: SparkSession, folder: str, table: str, out_root: str, fmt: str = "parquet") -> DataFrame:
     """Clean one raw table, commit it with its before/after profile, and return it as stored."""
+    return _commit_cleaned(spark, folder, table, out_root, fmt)[0]
+
+
+def _commit_cleaned(spark: SparkSession, folder: str, table: str, out_root: str, fmt: str):
     ds = BY_TABLE[table]
     fp = _fingerprint(spark, folder, [table], fmt)
 
@@ -71,8 +75,8 @@ def commit_cleaned(spark: SparkSession, folder: str, table: str, out_root: str,
         before = quality_profile(read_table(spark, folder, table), f"{ds.output}:before", "file")
         return before.unionByName(quality_profile(stored, f"{ds.output}:after", "file"))
 
-    commit_table(spark, profile, out_root, f"{ds.output}_profile", fp)
-    return stored
+    profile_path = commit_table(spark, profile, out_root, f"{ds.output}_profile", fp)
+    return stored, profile_path
 
 
 def quality_report(stored: dict[str, DataFrame]) -> DataFrame:
@@ -84,6 +88,22 @@ def quality_report(stored: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def report_from_profiles(spark: SparkSession, profile_paths: dict[str, str]) -> DataFrame:
+    """The quality report assembled from the committed after-cleaning profiles.
+
+    Those profiles were computed from the stored tables as read back, so the report
+    needs no second pass over them.
+    """
+    parts = []
+    for name, path in profile_paths.items():
+        prof = read_committed(spark, path).filter(F.col("file") == f"{name}:after")
+        parts.append(prof.withColumn("file", F.lit(name)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.coalesce(1)
+
+
 @dataclass
 class CleaningRun:
     summary: DataFrame
@@ -95,9 +115,11 @@ class CleaningRun:
 def clean_all_datasets(spark: SparkSession, folder: str, out_root: str, fmt: str = "parquet") -> CleaningRun:
     """Run the five cleaning jobs, then the quality report and the audit log, restartably."""
     raw = {d.table: read_table(spark, folder, d.table) for d in DATASETS}
-    stored = {d.output: commit_cleaned(spark, folder, d.table, out_root, fmt) for d in DATASETS}
+    committed = {d.output: _commit_cleaned(spark, folder, d.table, out_root, fmt) for d in DATASETS}
+    stored = {name: c[0] for name, c in committed.items()}
+    profiles = {name: c[1] for name, c in committed.items()}
     fp = _fingerprint(spark, folder, [d.table for d in DATASETS], fmt)
-    report_path = commit_table(spark, lambda: quality_report(stored), out_root, "quality_report", fp)
+    report_path = commit_table(spark, lambda: report_from_profiles(spark, profiles), out_root, "quality_report", fp)
 
     def log() -> DataFrame:
         actions = [d.actions(spark, raw[d.table], stored[d.output], order=i + 1) for i, d in enumerate(DATASETS)]
