@@ -3,7 +3,9 @@
 A job reads only the tables it needs, runs one analysis or cleaning plan and returns
 the result as a lazy DataFrame. Jobs that produce stored outputs (cleaned tables,
 reports, quarantines) commit them under the session's workspace (see
-``quayline.sources.storage.workspace``) and return what was stored.
+``quayline.sources.storage.workspace``) and return what was stored. Analyses of cleaned
+data read the committed cleaned table for the same inputs, writing it first if it is
+missing, so the cleaning shuffles run once per input version, not once per analysis.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from quayline.plans.analyses import overview
 from quayline.plans.analyses import ports as ports_a
 from quayline.plans.analyses import routes as routes_a
 from quayline.plans.analyses import trade as trade_a
-from quayline.plans.cleaning import canal, lpi, ports, routes, trade
+from quayline.plans.cleaning import canal, routes, trade
 from quayline.plans.pipeline import clean_all_datasets as run_all
 from quayline.plans.pipeline import commit_cleaned
 from quayline.schemas import RAW_SCHEMAS
@@ -32,6 +34,11 @@ def _t(spark, folder, name) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _cleaned(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The cleaned table for these inputs as stored, written first if not yet committed."""
+    return commit_cleaned(spark, folder, table, output_root(spark))
+
+
 def _quarantine(spark: SparkSession, folder: str, table: str, name: str, df: DataFrame) -> DataFrame:
     fp = input_fingerprint(spark, [table_path(folder, table)], {"q": name})
     return read_committed(spark, commit_table(spark, df, output_root(spark), name, fp))
@@ -157,7 +164,7 @@ def port_depth_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def port_risk_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return ports_a.port_risk_by_country(ports.clean_ports(_t(spark, folder, "port_index")))
+    return ports_a.port_risk_by_country(_cleaned(spark, folder, "port_index"))
 
 
 def approx_depth_median_imputation(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,7 +194,7 @@ def trade_balance_by_pair(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trade_partner_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    return trade_a.trade_partner_concentration(trade.clean_trade(_t(spark, folder, "trade_flows")))
+    return trade_a.trade_partner_concentration(_cleaned(spark, folder, "trade_flows"))
 
 
 def trade_rule_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,17 +247,15 @@ def route_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corridor_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return routes_a.corridor_summary(routes.clean_routes(_t(spark, folder, "route_legs")))
+    return routes_a.corridor_summary(_cleaned(spark, folder, "route_legs"))
 
 
 def alternative_ports_for_city(spark: SparkSession, folder: str) -> DataFrame:
-    return routes_a.alternative_ports_for_city(routes.clean_routes(_t(spark, folder, "route_legs")))
+    return routes_a.alternative_ports_for_city(_cleaned(spark, folder, "route_legs"))
 
 
 def port_alternatives_by_risk(spark: SparkSession, folder: str) -> DataFrame:
-    return routes_a.port_alternatives_by_risk(
-        routes.clean_routes(_t(spark, folder, "route_legs")), ports.clean_ports(_t(spark, folder, "port_index"))
-    )
+    return routes_a.port_alternatives_by_risk(_cleaned(spark, folder, "route_legs"), _cleaned(spark, folder, "port_index"))
 
 
 def route_speed_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,8 +282,8 @@ def dashboard_histograms(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
     return overview.country_risk_profile(
-        lpi.clean_lpi(_t(spark, folder, "country_scores")),
-        ports.clean_ports(_t(spark, folder, "port_index")),
-        trade.clean_trade(_t(spark, folder, "trade_flows")),
-        routes.clean_routes(_t(spark, folder, "route_legs")),
+        _cleaned(spark, folder, "country_scores"),
+        _cleaned(spark, folder, "port_index"),
+        _cleaned(spark, folder, "trade_flows"),
+        _cleaned(spark, folder, "route_legs"),
     )
