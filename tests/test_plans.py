@@ -36,3 +36,58 @@ def test_scans_read_only_needed_columns(spark):
     text = plan_text(df)
     assert "ReadSchema: struct<distance_km:double,risk_level:string>" in text or "distance_km:double,risk_level:string" in text
     assert "start_port" not in text.split("ReadSchema")[-1].split("\n")[0]
+
+
+PASS_THROUGH = {"Sort", "Project", "Exchange", "ShuffleQueryStage", "AQEShuffleRead", "WholeStageCodegen", "InputAdapter", "ResultQueryStage", "Filter"}
+BOUNDED = {"TakeOrderedAndProject", "GlobalLimit", "CollectLimit", "LocalLimit"}
+
+
+def _nodes(plan):
+    stack = [plan]
+    while stack:
+        node = stack.pop()
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            stack.append(node.executedPlan())
+            continue
+        if name in ("ShuffleQueryStage", "ResultQueryStage", "BroadcastQueryStage"):
+            stack.append(node.plan())
+        yield node
+        children = node.children()
+        for i in range(children.size()):
+            stack.append(children.apply(i))
+
+
+def _bounded_below(node) -> bool:
+    child = node
+    while True:
+        kids = child.children()
+        if child.nodeName() in ("ShuffleQueryStage", "ResultQueryStage"):
+            child = child.plan()
+            continue
+        if kids.size() != 1:
+            return False
+        child = kids.apply(0)
+        name = child.nodeName()
+        if name in BOUNDED:
+            return True
+        if not any(name.startswith(p) for p in PASS_THROUGH):
+            return False
+
+
+def test_windows_without_partition_keys_only_rank_a_bounded_input(spark):
+    """A window with no partition key runs in one task, so it may only number a top-k result."""
+    from quayline.__main__ import job_names
+
+    folder = os.path.join(data_root(), "sf0.001")
+    checked = 0
+    for name in job_names():
+        if name in ("clean_all_datasets", "quality_report", "audit_log"):
+            continue
+        df = getattr(jobs, name)(spark, folder)
+        df.write.format("noop").mode("overwrite").save()
+        for node in _nodes(df._jdf.queryExecution().executedPlan()):
+            if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
+                checked += 1
+                assert _bounded_below(node), name
+    assert checked > 0
