@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayline.plans.cleaning.canal import NORMAL, with_dates
 
-# Reference events: the first month of each disruption, and its display name.
+# Disruption events: the first month of each disruption, and its display name.
 EVENTS = [
     (dt.date(2020, 4, 1), "COVID-19"),
     (dt.date(2021, 3, 1), "Ever Given"),
