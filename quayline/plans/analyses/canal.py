@@ -116,3 +116,24 @@ def waterway_calendar_check(suez: DataFrame) -> DataFrame:
             F.when(n == 0, F.lit("missing")).otherwise(F.lit("repeated")).alias("status"),
         )
     )
+
+
+def canal_diversion_load(cleaned_canal: DataFrame) -> DataFrame:
+    """Crisis months of each waterway with the transit shortfall against its Normal mean.
+
+    ``shortfall`` is the Normal mean minus the month's total (negative when traffic was
+    above normal) and ``shortfall_pct`` that gap as a share of the Normal mean. The Normal
+    mean is a per-waterway aggregate of the cleaned totals, one row per waterway, joined
+    back to the crisis months.
+    """
+    flag = F.col("event_flag")
+    normal = cleaned_canal.groupBy("waterway").agg(
+        F.avg(F.when(F.coalesce(flag == NORMAL, F.lit(False)), F.col("total_transits"))).alias("normal_mean")
+    )
+    crisis = cleaned_canal.filter(F.col("is_crisis") == 1)
+    gap = F.col("normal_mean") - F.col("total_transits")
+    return crisis.join(normal, on="waterway", how="inner").select(
+        "_ord", "waterway", "year_month", "event_flag", "total_transits", "normal_mean",
+        gap.alias("shortfall"),
+        (F.try_divide(gap, F.col("normal_mean")) * F.lit(100.0)).alias("shortfall_pct"),
+    )

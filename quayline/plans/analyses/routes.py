@@ -117,3 +117,27 @@ def port_alternatives_by_risk(
         kept, ["destination_city"], k, [F.col("distance_km").asc(), F.col("start_port").asc()], position="choice"
     )
     return ranked.select("destination_city", "choice", "start_port", "distance_km", "duration_hours", "port_risk_score")
+
+
+def port_route_exposure(cleaned_routes: DataFrame) -> DataFrame:
+    """Per port and destination country: routes, their share of the port's routes, mean
+    road distance and the share of High-risk routes.
+
+    A port whose routes go mostly to one country is the one whose loss cuts that country
+    off. Two aggregates, per (port, country) and per port, both reduced map-side; the
+    per-port totals are joined to the per-pair rows.
+    """
+    usable = cleaned_routes.filter(F.col("start_port").isNotNull() & F.col("country_iso").isNotNull())
+    pairs = usable.groupBy("start_port", "country_iso").agg(
+        F.count(F.lit(1)).alias("n_routes"),
+        F.avg("distance_km").alias("mean_distance_km"),
+        F.count_if(F.col("risk_level") == HIGH).alias("__high"),
+    )
+    totals = usable.groupBy("start_port").agg(F.count(F.lit(1)).alias("__port_routes"))
+    return pairs.join(totals, on="start_port", how="inner").select(
+        "start_port", "country_iso",
+        F.col("n_routes").cast("bigint").alias("n_routes"),
+        (F.col("n_routes") / F.col("__port_routes")).alias("route_share"),
+        "mean_distance_km",
+        (F.col("__high") / F.col("n_routes")).alias("high_risk_share"),
+    )

@@ -228,6 +228,10 @@ def canal_zscore_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return canal.canal_zscore_outliers(_t(spark, folder, "waterway_transits"))
 
 
+def canal_diversion_load(spark: SparkSession, folder: str) -> DataFrame:
+    return canal_a.canal_diversion_load(_cleaned(spark, folder, "waterway_transits"))
+
+
 def waterway_calendar_check(spark: SparkSession, folder: str) -> DataFrame:
     return canal_a.waterway_calendar_check(_t(spark, folder, "waterway_transits"))
 
@@ -254,6 +258,10 @@ def alternative_ports_for_city(spark: SparkSession, folder: str) -> DataFrame:
     return routes_a.alternative_ports_for_city(_cleaned(spark, folder, "route_legs"))
 
 
+def port_route_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return routes_a.port_route_exposure(_cleaned(spark, folder, "route_legs"))
+
+
 def port_alternatives_by_risk(spark: SparkSession, folder: str) -> DataFrame:
     return routes_a.port_alternatives_by_risk(_cleaned(spark, folder, "route_legs"), _cleaned(spark, folder, "port_index"))
 
