@@ -141,3 +141,36 @@ def port_route_exposure(cleaned_routes: DataFrame) -> DataFrame:
         "mean_distance_km",
         (F.col("__high") / F.col("n_routes")).alias("high_risk_share"),
     )
+
+
+def port_closure_impact(cleaned_routes: DataFrame, max_extra_km: float = 100.0) -> DataFrame:
+    """For each city: its nearest port, the port it falls back to if that one closes, and
+    the extra road distance.
+
+    A city with no other port, or whose fallback is more than ``max_extra_km`` further,
+    depends on a single port (``single_point``). The two nearest ports per city come from
+    a partial group limit (at most two rows per city leave each map task); the pair is
+    folded into one row within the same partitioning, so no further shuffle runs.
+    """
+    usable = cleaned_routes.filter(
+        F.col("destination_city").isNotNull() & F.col("start_port").isNotNull() & F.col("distance_km").isNotNull()
+    )
+    two = top_k_per_group(
+        usable, ["destination_city"], 2, [F.col("distance_km").asc(), F.col("start_port").asc()], position="__choice"
+    )
+
+    def pick(col: str, choice: int):
+        return F.max(F.when(F.col("__choice") == choice, F.col(col)))
+
+    pairs = two.groupBy("destination_city").agg(
+        pick("start_port", 1).alias("start_port"),
+        pick("distance_km", 1).alias("nearest_km"),
+        pick("start_port", 2).alias("fallback_port"),
+        pick("distance_km", 2).alias("fallback_km"),
+    )
+    extra = F.col("fallback_km") - F.col("nearest_km")
+    return pairs.select(
+        "start_port", "destination_city", "nearest_km", "fallback_port", "fallback_km",
+        extra.alias("extra_km"),
+        (F.col("fallback_port").isNull() | (extra > F.lit(float(max_extra_km)))).alias("single_point"),
+    )

@@ -262,6 +262,10 @@ def port_route_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return routes_a.port_route_exposure(_cleaned(spark, folder, "route_legs"))
 
 
+def port_closure_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return routes_a.port_closure_impact(_cleaned(spark, folder, "route_legs"))
+
+
 def port_alternatives_by_risk(spark: SparkSession, folder: str) -> DataFrame:
     return routes_a.port_alternatives_by_risk(_cleaned(spark, folder, "route_legs"), _cleaned(spark, folder, "port_index"))
 
