@@ -71,6 +71,12 @@ class KeyedCleaner:
     whole-table flag columns; ``flags`` maps a flag name to a predicate whose ``bool_or``
     over all rows is that flag. ``side_outputs`` computes further tables (quarantines)
     from the same rows and flags.
+
+    ``buckets`` defaults to the session's ``spark.sql.shuffle.partitions``, so each
+    publish writes one file per task and the share of the table a micro-batch recomputes
+    shrinks as the cluster is configured for more data. The count is recorded under
+    ``root/layout`` on first use and kept for the life of the state: a key must stay in
+    the bucket where its earlier rows landed.
     """
 
     root: str
@@ -78,7 +84,8 @@ class KeyedCleaner:
     clean: Callable[[DataFrame, dict[str, Column]], DataFrame]
     flags: dict[str, Column] = field(default_factory=dict)
     side_outputs: dict[str, Callable[[DataFrame, dict[str, Column]], DataFrame]] = field(default_factory=dict)
-    buckets: int = 32
+    buckets: int | None = None
+    _resolved: int | None = field(default=None, init=False, repr=False)
 
     @property
     def landing(self) -> str:
@@ -91,12 +98,35 @@ class KeyedCleaner:
     def output(self, name: str = "result") -> str:
         return f"{self.root}/{name}"
 
-    def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+    def bucket_count(self, spark: SparkSession) -> int:
+        """The state's bucket count: recorded under ``root/layout``, else chosen and recorded now."""
+        if self._resolved is not None:
+            return self._resolved
+        fs, layout = _jvm_path(spark, f"{self.root}/layout")
+        recorded = []
+        if fs.exists(layout):
+            for st in fs.listStatus(layout):
+                name = st.getPath().getName()
+                if st.isDirectory() and name.startswith("buckets="):
+                    recorded.append(int(name.split("=", 1)[1]))
+        if recorded:
+            n = recorded[0]
+            if self.buckets is not None and self.buckets != n:
+                raise ValueError(f"state at {self.root} uses {n} buckets, not {self.buckets}")
+        else:
+            n = self.buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+            _, marker = _jvm_path(spark, f"{self.root}/layout/buckets={n}")
+            fs.mkdirs(marker)
+        self._resolved = n
+        return n
+
+    def bucket_of(self, spark: SparkSession) -> Column:
+        n = self.bucket_count(spark)
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(n)).cast("int")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        landed = batch.withColumn(BUCKET, self.bucket_of()).repartition(BUCKET)
+        landed = batch.withColumn(BUCKET, self.bucket_of(spark)).repartition(BUCKET)
         publish(spark, landed, f"{self.landing}/{BATCH}={batch_id}", partition_by=[BUCKET])
         flips = False
         flag_values = {}
@@ -116,7 +146,7 @@ class KeyedCleaner:
             F.col(BATCH) <= batch_id
         )
         if flips:
-            touched = list(range(self.buckets))
+            touched = list(range(self.bucket_count(spark)))
         else:
             touched = self._landed_buckets(spark, batch_id)
             if not touched:

@@ -28,7 +28,7 @@ def _run(spark: SparkSession, folder: str, schema, cleaner: KeyedCleaner, files_
     query.awaitTermination()
 
 
-def canal_cleaner(root: str, buckets: int = 8) -> KeyedCleaner:
+def canal_cleaner(root: str, buckets: int | None = None) -> KeyedCleaner:
     """Per-waterway cleaning; rows with an unparsable date go to ``quarantine``."""
     return KeyedCleaner(
         root=root,
@@ -39,7 +39,7 @@ def canal_cleaner(root: str, buckets: int = 8) -> KeyedCleaner:
     )
 
 
-def trade_cleaner(root: str, buckets: int = 32) -> KeyedCleaner:
+def trade_cleaner(root: str, buckets: int | None = None) -> KeyedCleaner:
     """Upsert by flow key: the first submission per flow wins; balances follow their pair."""
     le0 = F.col("trade_value_usd") <= 0
     return KeyedCleaner(
@@ -56,7 +56,7 @@ def trade_cleaner(root: str, buckets: int = 32) -> KeyedCleaner:
     )
 
 
-def routes_cleaner(root: str, buckets: int = 32) -> KeyedCleaner:
+def routes_cleaner(root: str, buckets: int | None = None) -> KeyedCleaner:
     """Upsert by (start_port, destination_city): the first record per pair wins."""
     return KeyedCleaner(
         root=root,

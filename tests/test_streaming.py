@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from quayline.plans.cleaning.routes import clean_routes
 from quayline.plans.cleaning.trade import clean_trade
 from quayline.schemas import ROUTE_LEGS, TRADE_FLOWS
@@ -54,3 +56,25 @@ def test_route_repeats_across_batches_keep_the_first(spark):
     out = streams.route_legs_stream_clean(spark, f"{source}/*", state)
     assert same(out, clean_routes(spark.createDataFrame(rows, ROUTE_LEGS)))
     assert sorted(r._ord for r in out.collect()) == [0, 1, 3]
+
+
+def test_bucket_count_is_kept_when_shuffle_partitions_change(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    source, state = os.path.join(base, "source"), os.path.join(base, "state")
+    rows = [(i, f"P{i % 5}", f"D{i % 7}", "X", 10.0 + i, 30.0 + i, "Low") for i in range(40)]
+    arrive(spark, source, "piece-0", rows[:20], ROUTE_LEGS)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        streams.route_legs_stream_clean(spark, f"{source}/*", state)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert os.listdir(os.path.join(state, "layout")) == ["buckets=3"]
+    # A repeat of an earlier pair lands in the same bucket as its first row, so the first still wins.
+    arrive(spark, source, "piece-1", rows[20:] + [(40, "P0", "D0", "X", 999.0, 600.0, "High")], ROUTE_LEGS)
+    out = streams.route_legs_stream_clean(spark, f"{source}/*", state)
+    everything = spark.createDataFrame(rows + [(40, "P0", "D0", "X", 999.0, 600.0, "High")], ROUTE_LEGS)
+    assert same(out, clean_routes(everything))
+    assert os.listdir(os.path.join(state, "layout")) == ["buckets=3"]
+    with pytest.raises(ValueError):
+        streams.routes_cleaner(state, buckets=5).bucket_count(spark)
