@@ -91,3 +91,32 @@ def test_windows_without_partition_keys_only_rank_a_bounded_input(spark):
                 checked += 1
                 assert _bounded_below(node), name
     assert checked > 0
+
+
+def test_port_closure_impact_on_hand_made_routes(spark):
+    from quayline.plans.analyses.routes import port_closure_impact
+
+    rows = [
+        ("P1", "C1", 10.0),
+        ("P2", "C1", 10.0),  # tie with P1: the name decides, P1 is nearest
+        ("P3", "C1", 50.0),
+        ("P1", "C2", 20.0),  # only port of C2
+        ("P2", "C3", 5.0),
+        ("P3", "C3", 300.0),
+        ("P4", "C3", None),
+        (None, "C4", 1.0),
+        ("P1", None, 1.0),
+    ]
+    df = spark.createDataFrame(rows, "start_port STRING, destination_city STRING, distance_km DOUBLE")
+    got = {r.destination_city: tuple(r)[:1] + tuple(r)[2:] for r in port_closure_impact(df).collect()}
+    assert got == {
+        "C1": ("P1", 10.0, "P2", 10.0, 0.0, False),
+        "C2": ("P1", 20.0, None, None, None, True),
+        "C3": ("P2", 5.0, "P3", 300.0, 295.0, True),
+    }
+
+
+def test_port_closure_impact_needs_one_shuffle(spark):
+    df = jobs.port_closure_impact(spark, os.path.join(data_root(), "sf0.001"))
+    text = plan_text(df)
+    assert text.count("Exchange") == 1 and "Partial" in text
