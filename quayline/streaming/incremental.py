@@ -23,6 +23,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -153,11 +154,20 @@ class KeyedCleaner:
                 return
             rows = rows.filter(F.col(BUCKET).isin(touched))
         rows = rows.drop(BATCH)
-        outputs = {"result": self.clean(rows, flag_values)}
-        for name, fn in self.side_outputs.items():
-            outputs[name] = fn(rows, flag_values)
-        for name, df in outputs.items():
-            self._publish_buckets(spark, df, self.output(name), batch_id, touched)
+        # The result and every side output read the same landed rows: keep them for this
+        # batch only (a lost block is read again from the landed files).
+        shared = bool(self.side_outputs)
+        if shared:
+            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            outputs = {"result": self.clean(rows, flag_values)}
+            for name, fn in self.side_outputs.items():
+                outputs[name] = fn(rows, flag_values)
+            for name, df in outputs.items():
+                self._publish_buckets(spark, df, self.output(name), batch_id, touched)
+        finally:
+            if shared:
+                rows.unpersist()
 
     def _landed_buckets(self, spark: SparkSession, batch_id: int) -> list[int]:
         """Buckets present in a landed batch, read from its folder names (no Spark job)."""
