@@ -21,6 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from quayline.llm.common import shared
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 300_000
 """Words, and pieces of words, whose ids a worker remembers; when full, it starts afresh."""
@@ -196,10 +198,10 @@ def encode(df: DataFrame, text_col: str = "text", ids_col: str = "ids", ranks: s
 
     ``ranks`` is a rank file readable by the driver. ``df`` must not have a column ``ids_col``.
     """
-    encoder = df.sparkSession.sparkContext.broadcast(Encoder(read_ranks(ranks or default_ranks())))
+    encoder = shared(df.sparkSession, Encoder(read_ranks(ranks or default_ranks())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordCache(encoder.value.encode)
+        words = WordCache(encoder().encode)
         for batch in _slices(batches):
             packed = [words.ids_of(text or "") for text in batch.column(text_col).to_pylist()]
             ends = np.cumsum([0, *map(len, packed)]) // 4

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +43,21 @@ def join_narrow(left: DataFrame, right: DataFrame, on, how: str = "inner") -> Da
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def shared(spark: SparkSession, value) -> Callable[[], object]:
+    """Send a model of bounded size to every executor; the result gives tasks their copy.
+
+    Classes travel with the value, so workers need no installed copy of this package.
+    """
+    packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: cloudpickle.loads(packed.value)
+
+
+def located(docs: DataFrame) -> DataFrame:
+    """``docs`` with the file and row each document is stored at; rows not read from files are stored first."""
+    place = (F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    try:
+        return docs.select("*", *place)
+    except AnalysisException:
+        return stored(docs, "contents").select("*", *place)

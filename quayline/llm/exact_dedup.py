@@ -12,11 +12,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.llm.common import join_narrow, new_folder, stored
+from quayline.llm.common import join_narrow, located, new_folder, stored
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,15 +45,6 @@ def _settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(k, v)
 
 
-def _located(docs: DataFrame) -> DataFrame:
-    """``docs`` with the file and row each document is stored at; rows not read from files are stored first."""
-    place = (F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    try:
-        return docs.select("*", *place)
-    except AnalysisException:
-        return stored(docs, "contents").select("*", *place)
-
-
 def remember(index: DataFrame, folder: str) -> DataFrame:
     """Add index rows to the state kept in ``folder`` and return the whole state.
 
@@ -98,7 +88,7 @@ def copies(
     by where they are stored, so exactly one row of each text stays. A null id loses to any other.
     """
     spark = docs.sparkSession
-    contents = _located(docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text")))
+    contents = located(docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text")))
     contents = contents.withColumn("_digest", digest(F.col("_text")))
     folder = new_folder(spark, "exact-dedup")
     index = contents.select("_digest", "_id", "_file", "_row")
@@ -139,7 +129,7 @@ def _collisions(contents: DataFrame, repeated: DataFrame) -> DataFrame:
 
 def distinct_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without copies: one row per distinct text, with all its columns."""
-    located = _located(docs)
+    located = located(docs)
     files = located.select(*docs.columns)
     dropped = stored(copies(files, id_col, text_col).filter(~F.col("kept")).select("_file", "_row"), "dropped")
     return join_narrow(located, dropped, ["_file", "_row"], "left_anti").select(*docs.columns)

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.llm import byte_bpe, exact_dedup, packing, secret_scan, simhash_dedup, url_filter
+from quayline.llm import (
+    byte_bpe,
+    exact_dedup,
+    packing,
+    quality,
+    repeated_text,
+    secret_scan,
+    simhash_dedup,
+    toxicity,
+    url_filter,
+    vector_search,
+)
 from quayline.llm.common import table
 
 
@@ -70,3 +81,46 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         F.col("_id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """Labels that may be learned from; every third document, by a checksum of its id, is held out."""
+    labels = table(spark, folder, "labels").filter(F.col(column).isin(0, 1))
+    return labels.filter(~_held_out()).select(F.col("doc_id").alias("_id"), F.col(column).cast("int").alias("label"))
+
+
+def _held_out():
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the probability that its text is of good quality."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    network = quality.fit(docs, training_labels(spark, folder, "quality"))
+    return quality.score(docs, network).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the probability that its text is toxic."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    fitted = toxicity.fit(docs, training_labels(spark, folder, "toxic"))
+    return toxicity.score(docs, fitted).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors by cosine for every vector whose id is divisible by 50."""
+    vectors = table(spark, folder, "embeddings")
+    found = vector_search.nearest(vectors, F.col("vec_id") % 50 == 0)
+    return found.select("query_id", "rank", F.col("vec_id").cast("long").alias("vec_id"), "score")
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size, how much of it repeats elsewhere, and a digest of what remains."""
+    found = repeated_text.remove_repeats(table(spark, folder, "documents"))
+    return found.select(
+        F.col("_id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
