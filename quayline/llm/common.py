@@ -54,10 +54,17 @@ def shared(spark: SparkSession, value) -> Callable[[], object]:
     return lambda: cloudpickle.loads(packed.value)
 
 
-def located(docs: DataFrame) -> DataFrame:
-    """``docs`` with the file and row each document is stored at; rows not read from files are stored first."""
-    place = (F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+def filed(docs: DataFrame) -> DataFrame:
+    """``docs`` itself if its rows are read from files, else a stored copy."""
     try:
-        return docs.select("*", *place)
+        docs.select("_metadata.row_index")
+        return docs
     except AnalysisException:
-        return stored(docs, "contents").select("*", *place)
+        return stored(docs, "contents")
+
+
+def located(docs: DataFrame) -> DataFrame:
+    """``docs`` with _file and _row, where each row is stored; this tells apart rows that are equal otherwise."""
+    return filed(docs).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )

@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.llm.common import join_narrow, located, new_folder, stored
+from quayline.llm.common import filed, join_narrow, located, new_folder, stored
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -129,7 +129,6 @@ def _collisions(contents: DataFrame, repeated: DataFrame) -> DataFrame:
 
 def distinct_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without copies: one row per distinct text, with all its columns."""
-    located = located(docs)
-    files = located.select(*docs.columns)
-    dropped = stored(copies(files, id_col, text_col).filter(~F.col("kept")).select("_file", "_row"), "dropped")
-    return join_narrow(located, dropped, ["_file", "_row"], "left_anti").select(*docs.columns)
+    docs = filed(docs)
+    dropped = stored(copies(docs, id_col, text_col).filter(~F.col("kept")).select("_file", "_row"), "dropped")
+    return join_narrow(located(docs), dropped, ["_file", "_row"], "left_anti").select(*docs.columns)
