@@ -23,6 +23,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    # An open store holds a few MB of disk, so each is closed once its part is committed.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 
