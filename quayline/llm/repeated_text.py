@@ -26,7 +26,7 @@ from quayline.llm.common import join_narrow, located, stored
 
 LENGTH = 400
 """Shortest repeat that is removed, in bytes."""
-ANCHOR = 200
+ANCHOR = 100
 SLICE = 1 << 17
 """Windows hashed at once, so that very long texts need little memory."""
 GROUP = 10_000
