@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import DataFrame
@@ -216,9 +217,11 @@ def decode(df: DataFrame, ids_col: str = "ids", bytes_col: str = "decoded", rank
     tokens = df.sparkSession.sparkContext.broadcast(read_ranks(ranks or default_ranks()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = tokens.value.__getitem__
+        token = pa.array(tokens.value, pa.binary())
         for batch in _slices(batches):
-            texts = [b"".join(map(token, ids or ())) for ids in batch.column(ids_col).to_pylist()]
-            yield _append(batch, bytes_col, pa.array(texts, pa.binary()))
+            ids = pc.fill_null(batch.column(ids_col), pa.scalar([], batch.schema.field(ids_col).type))
+            ends = np.append(0, np.cumsum(pc.list_value_length(ids)))
+            parts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), token.take(ids.flatten()))
+            yield _append(batch, bytes_col, pc.binary_join(parts, b""))
 
     return df.mapInArrow(run, _extended(df, bytes_col, T.BinaryType()))
