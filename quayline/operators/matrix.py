@@ -6,25 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def zero_filled_counts(
-    df: DataFrame, row_key: str, col_key: str, count_name: str, max_columns: int = 1000
-) -> DataFrame:
+def zero_filled_counts(df: DataFrame, row_key: str, col_key: str, count_name: str) -> DataFrame:
     """Counts per (row_key, col_key) for every observed row key and every observed column key.
 
-    Rows with a NULL key are not counted. The matrix is one aggregation pivoted on the
-    column key (its distinct values are few and are fetched first), then unpivoted, so
-    no pairs are generated by a join. More than ``max_columns`` distinct column keys is
-    an error rather than an unbounded fetch.
+    Rows with a NULL key are not counted. The table is counted once, with a partial count
+    before the shuffle; the pairs are then formed from the distinct keys alone, as many as
+    the matrix has cells.
     """
-    kept = df.select(row_key, col_key).filter(F.col(row_key).isNotNull() & F.col(col_key).isNotNull())
-    values = [r[0] for r in kept.select(col_key).distinct().orderBy(col_key).limit(max_columns + 1).collect()]
-    if len(values) > max_columns:
-        raise ValueError(f"{col_key} has more than {max_columns} distinct values")
-    if not values:
-        return kept.select(row_key, col_key, F.lit(0).cast("bigint").alias(count_name)).limit(0)
-    aliases = [f"__v{i}" for i in range(len(values))]
-    wide = kept.groupBy(row_key).agg(
-        *[F.count_if(F.col(col_key) == F.lit(v)).alias(a) for v, a in zip(values, aliases)]
-    )
-    pairs = [F.struct(F.lit(v).alias(col_key), F.col(a).cast("bigint").alias(count_name)) for v, a in zip(values, aliases)]
-    return wide.select(row_key, F.inline(F.array(*pairs)))
+    kept = df.filter(F.col(row_key).isNotNull() & F.col(col_key).isNotNull())
+    counts = kept.groupBy(row_key, col_key).agg(F.count(F.lit(1)).alias(count_name))
+    cells = counts.select(row_key).distinct().crossJoin(counts.select(col_key).distinct())
+    return cells.join(counts, [row_key, col_key], "left").fillna(0, [count_name])

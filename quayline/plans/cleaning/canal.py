@@ -111,17 +111,17 @@ def canal_actions(spark: SparkSession, raw: DataFrame, cleaned: DataFrame, order
     acts = [
         Action(
             "Dates",
-            F.when(g("bad_dates") > 0, F.format_string("%d dates invalides supprimées", g("bad_dates"))).otherwise("toutes les dates sont valides"),
+            F.when(g("bad_dates") > 0, F.format_string("Months whose date cannot be read, taken out: %d", g("bad_dates"))).otherwise("Every month has a readable date"),
             g("bad_dates"),
             *removal(g("bad_dates"), rows_in, rows_out),
         ),
         Action(
             F.when(off > 0, "Correction").otherwise("Validation"),
-            F.when(off > 0, F.format_string("%d totaux écartés de plus de 5 : totaux recalculés", off)).otherwise("northbound + southbound = total"),
+            F.when(off > 0, F.format_string("Totals more than 5 ships off the two directions, added up again: %d", off)).otherwise("Both directions add up to the totals"),
             off,
         ),
-        Action("Outliers", F.format_string("%d valeurs z > 3 détectées, conservées", outliers), outliers),
-        Action("Enrichissement", "quarter, year_month, mom_change_pct, rolling_3m/12m, is_crisis et transit_vs_normal ajoutés"),
-        Action("Export", F.format_string("suez_clean : %d lignes", rows_out)),
+        Action("Outliers", F.format_string("Months over three deviations from their waterway's mean, left in: %d", outliers), outliers),
+        Action("Enrichissement", "Derived calendar fields, changes and averages over time, and how far a crisis cut traffic"),
+        Action("Export", F.format_string("Table holds %d months", rows_out)),
     ]
     return actions_frame(spark, "Suez", order, acts)

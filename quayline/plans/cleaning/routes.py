@@ -107,17 +107,17 @@ def routes_actions(spark: SparkSession, raw: DataFrame, cleaned: DataFrame, orde
     acts = [
         Action(
             F.when(flag, "Filtrage").otherwise("Validation"),
-            F.when(flag, F.format_string("%d distances <= 0 supprimées", g("n_le0"))).otherwise("toutes les distances > 0"),
+            F.when(flag, F.format_string("Routes without a positive distance taken out: %d", g("n_le0"))).otherwise("Every route has a positive distance"),
             g("n_le0"),
             *removal(g("n_le0"), rows_in, after),
         ),
         Action(
             F.when(fixed > 0, "Correction").otherwise("Validation"),
-            F.when(fixed > 0, F.format_string("%d durées recalculées à 70 km/h", fixed)).otherwise("vitesses plausibles"),
+            F.when(fixed > 0, F.format_string("Travel times no lorry could keep, estimated from an average speed of 70 km/h: %d", fixed)).otherwise("Every travel time is believable"),
             fixed,
         ),
-        Action("Enrichissement", "duration_hours, cost_estimate_usd, co2_kg et corridor ajoutés"),
-        Action("Doublons", F.format_string("%d doublons (start_port, destination_city) supprimés", dups), dups, *removal(dups, rows_in, rows_out)),
-        Action("Export", F.format_string("routes_clean : %d lignes", rows_out)),
+        Action("Enrichissement", "Derived hours on the road, cost, emissions and the corridor's name"),
+        Action("Doublons", F.format_string("Further records of a port and city already linked: %d", dups), dups, *removal(dups, rows_in, rows_out)),
+        Action("Export", F.format_string("Table holds %d routes", rows_out)),
     ]
     return actions_frame(spark, "Routes", order, acts)

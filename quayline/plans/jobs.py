@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.plans.analyses import canal as canal_a
+from quayline.plans.analyses import consistency
 from quayline.plans.analyses import lpi as lpi_a
 from quayline.plans.analyses import overview
 from quayline.plans.analyses import ports as ports_a
@@ -299,3 +300,13 @@ def country_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
         _cleaned(spark, folder, "trade_flows"),
         _cleaned(spark, folder, "route_legs"),
     )
+
+
+def unmatched_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Port names and country codes without a match in the table they refer to."""
+    return consistency.unmatched_references(read_tables(spark, folder, consistency.TABLES))
+
+
+def trade_mirror_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported exports against what the partners report as imports."""
+    return consistency.trade_mirror_gaps(_cleaned(spark, folder, "trade_flows"))

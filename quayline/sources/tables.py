@@ -8,6 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from quayline.functions import nan_to_null
 from quayline.schemas import RAW_SCHEMAS
+from quayline.sources.csv import normalize_headers
 
 
 def table_path(folder: str, name: str) -> str:
@@ -17,9 +18,12 @@ def table_path(folder: str, name: str) -> str:
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Select the declared columns of dataset ``name`` in order, cast by name, NaN turned into NULL.
 
+    Headers are normalised first, so padded or upper-case ones are found too.
+
     Columns the dataset does not declare are passed through after the declared ones.
     """
     schema = RAW_SCHEMAS[name]
+    df = normalize_headers(df)
     declared = [f.name for f in schema.fields]
     cols = []
     for field in schema.fields:
