@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 from quayline.llm.common import shared
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 300_000
-"""Words, and pieces of words, whose ids a worker remembers; when full, it starts afresh."""
+REMEMBERED = 200_000
+"""Words, and pieces of words, in one generation of what a worker remembers."""
 LONGEST_REMEMBERED = 256
 ROWS_AT_ONCE = 512
 
@@ -89,7 +89,30 @@ class PerfectHash:
         return i if self.tokens[i] == piece else -1
 
 
-class WordCache(dict):
+class Remembered(dict):
+    """Packed ids by text, found on first use.
+
+    Two generations are kept: a full one replaces its predecessor, and what is used again
+    moves to the new one, so memory stays bounded and common texts are never forgotten.
+    """
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find, self.older = find, {}
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.older.get(text)
+        if ids is None:
+            ids = self.find(text)
+        if len(text) < LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.older = self.copy()
+                self.clear()
+            self[text] = ids
+        return ids
+
+
+class WordCache(Remembered):
     """Packed ids of the words met so far, so that a text costs one look-up a word.
 
     No piece of the split pattern goes on past a space between two words, so the words can
@@ -98,18 +121,13 @@ class WordCache(dict):
     """
 
     def __init__(self, encode: Callable[[str], bytes]):
-        super().__init__()
+        super().__init__(self._spaced)
         self.encode = encode
 
-    def __missing__(self, word: str) -> bytes:
+    def _spaced(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _WhiteSpaceRun
-        ids = self.encode(" " + word)
-        if len(word) < LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
+        return self.encode(" " + word)
 
     def ids_of(self, text: str) -> bytes:
         first, *words = text.split(" ")
@@ -132,51 +150,57 @@ class Encoder:
         self.hash = PerfectHash(tokens)
         self.bytes = [self.hash.get(bytes([b])) for b in range(256)]
         ids = {token: i for i, token in enumerate(tokens)}
-        self.pairs = {}
+        no_pair: dict[int, int] = {}
+        self.pairs = [no_pair] * len(tokens)  # by the left token: what it and a right token merge to
         for i, token in enumerate(tokens):
             for cut in range(1, len(token)):
                 left, right = ids.get(token[:cut]), ids.get(token[cut:])
                 if left is not None and right is not None:
-                    self.pairs[left << 32 | right] = i
+                    if self.pairs[left] is no_pair:
+                        self.pairs[left] = {}
+                    self.pairs[left][right] = i
         self.split = regex.compile(PATTERN.replace(r"\S", r"\P{White_Space}").replace(r"\s", r"\p{White_Space}"))
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = Remembered(self._piece)
+        self.words = WordCache(self.encode)
 
     def encode(self, text: str) -> bytes:
         known = self.pieces
-        return b"".join([known.get(piece) or self._piece(piece) for piece in self.split.findall(text)])
+        return b"".join([known[piece] for piece in self.split.findall(text)])
 
     def _piece(self, piece: str) -> bytes:
         raw = piece.encode()
         whole = self.hash.get(raw)
-        ids = array("I", [whole] if whole >= 0 else self.merge(raw)).tobytes()
-        if len(raw) < LONGEST_REMEMBERED:
-            if len(self.pieces) >= REMEMBERED:
-                self.pieces.clear()
-            self.pieces[piece] = ids
-        return ids
+        return array("I", [whole] if whole >= 0 else self.merge(raw)).tobytes()
 
     def merge(self, raw: bytes) -> list[int]:
-        ids: list[int] = [self.bytes[b] for b in raw]
+        ids, pairs = [self.bytes[b] for b in raw], self.pairs
         n = len(ids)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        pair = self.pairs.get
-        # Heap entries hold the merged token, which is the pair's rank, above the position.
-        heap = [rank << 32 | i for i in range(n - 1) if (rank := pair(ids[i] << 32 | ids[i + 1])) is not None]
+        # Entries order by the merged token, which is the pair's rank, then by position.
+        found = [pairs[left].get(right, -1) for left, right in zip(ids, ids[1:])]
+        valid = [merged * n + i if merged >= 0 else -1 for i, merged in enumerate(found)]
+        valid.append(-1)
+        heap = [entry for entry in valid if entry >= 0]
         heapq.heapify(heap)
         while heap:
             entry = heapq.heappop(heap)
-            i, merged = entry & 0xFFFFFFFF, entry >> 32
-            j = after[i]
-            if j >= n or ids[i] < 0 or pair(ids[i] << 32 | ids[j]) != merged:
+            i = entry % n
+            if valid[i] != entry:
                 continue  # one of the two has been merged since
-            ids[i], ids[j] = merged, -1
+            ids[i] = merged = entry // n
+            j = after[i]
             after[i] = k = after[j]
+            ids[j] = valid[j] = valid[i] = -1
             if k < n:
                 before[k] = i
-                if (rank := pair(merged << 32 | ids[k])) is not None:
-                    heapq.heappush(heap, rank << 32 | i)
-            if (h := before[i]) >= 0 and (rank := pair(ids[h] << 32 | merged)) is not None:
-                heapq.heappush(heap, rank << 32 | h)
+                if (wider := pairs[merged].get(ids[k])) is not None:
+                    valid[i] = wider * n + i
+                    heapq.heappush(heap, valid[i])
+            if (h := before[i]) >= 0:
+                valid[h] = -1
+                if (wider := pairs[ids[h]].get(merged)) is not None:
+                    valid[h] = wider * n + h
+                    heapq.heappush(heap, valid[h])
         return [i for i in ids if i >= 0]
 
 
@@ -202,7 +226,7 @@ def encode(df: DataFrame, text_col: str = "text", ids_col: str = "ids", ranks: s
     encoder = shared(df.sparkSession, Encoder(read_ranks(ranks or default_ranks())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordCache(encoder().encode)
+        words = encoder().words
         for batch in _slices(batches):
             packed = [words.ids_of(text or "") for text in batch.column(text_col).to_pylist()]
             ends = np.cumsum([0, *map(len, packed)]) // 4

@@ -48,10 +48,17 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def shared(spark: SparkSession, value) -> Callable[[], object]:
     """Send a model of bounded size to every executor; the result gives tasks their copy.
 
-    Classes travel with the value, so workers need no installed copy of this package.
+    Classes travel with the value, so workers need no installed copy of this package. A
+    worker unpacks its copy once and keeps it for later tasks, with anything it remembers.
     """
     packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-    return lambda: cloudpickle.loads(packed.value)
+
+    def unpacked() -> object:
+        if not hasattr(packed, "unpacked"):
+            packed.unpacked = cloudpickle.loads(packed.value)
+        return packed.unpacked
+
+    return unpacked
 
 
 def filed(docs: DataFrame) -> DataFrame:
