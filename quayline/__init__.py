@@ -5,4 +5,4 @@ tests over five logistics datasets, written as DataFrame transformations that Sp
 plans, partitions and runs on a cluster.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

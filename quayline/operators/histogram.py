@@ -9,8 +9,6 @@ rule NumPy applies, which float division alone gets wrong near the edges.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,45 +27,27 @@ def bin_index(v: Column, lo: Column, w: Column, bins: int) -> Column:
     )
 
 
-def histogram(df: DataFrame, value: str | Column, bins: int, keys: Sequence[str] = ()) -> DataFrame:
-    """Counts per bin, with empty bins as 0, for each group of ``keys`` (or the whole table).
+def histogram(df: DataFrame, value: str | Column, bins: int) -> DataFrame:
+    """Counts per bin, with empty bins as 0; no rows if there is no value.
 
-    Returns ``keys..., bin, bin_lo, bin_hi, n``. Two aggregates: the range per group, then
-    the counts per (group, bin), which are partial-aggregated before the shuffle; the
-    range table has one row per group (for the whole table, one scalar subquery).
+    Returns ``bin, bin_lo, bin_hi, n``. The range is a scalar subquery, and the counts per
+    bin are partial-aggregated before the shuffle, so no row of the table is moved.
     """
-    keys = list(keys)
     v = F.col(value) if isinstance(value, str) else value
-    vals = df.select(*keys, v.cast("double").alias("__v")).filter(F.col("__v").isNotNull())
-    rng = vals.groupBy(*keys).agg(F.min("__v").alias("__lo0"), F.max("__v").alias("__hi0"))
-    same = F.col("__lo0") == F.col("__hi0")
-    rng = rng.select(
-        *keys,
-        F.when(same, F.col("__lo0") - 0.5).otherwise(F.col("__lo0")).alias("__lo"),
-        F.when(same, F.col("__hi0") + 0.5).otherwise(F.col("__hi0")).alias("__hi"),
-    ).withColumn("__w", (F.col("__hi") - F.col("__lo")) / F.lit(float(bins)))
-    if keys:
-        placed = vals.join(rng, on=keys, how="inner")
-        lo, w = F.col("__lo"), F.col("__w")
-    else:
-        m = rng.select(F.struct("__lo", "__w").alias("m")).scalar()
-        lo, w = m.getField("__lo"), m.getField("__w")
-        placed = vals
-    counts = placed.groupBy(*keys, bin_index(F.col("__v"), lo, w, bins).alias("bin")).agg(
-        F.count(F.lit(1)).alias("__n")
+    vals = df.select(v.cast("double").alias("__v")).filter(F.col("__v").isNotNull())
+    rng = vals.agg(F.min("__v").alias("__lo0"), F.max("__v").alias("__hi0"))
+    widen = F.when(F.col("__lo0") == F.col("__hi0"), 0.5).otherwise(0.0)
+    rng = rng.select((F.col("__lo0") - widen).alias("__lo"), (F.col("__hi0") + widen).alias("__hi"))
+    m = rng.select(F.struct("__lo", ((F.col("__hi") - F.col("__lo")) / F.lit(float(bins))).alias("__w"))).scalar()
+    lo, w = m.getField("__lo"), m.getField("__w")
+    counts = vals.groupBy(bin_index(F.col("__v"), lo, w, bins).alias("bin")).agg(F.count(F.lit(1)).alias("__n"))
+    domain = (
+        df.sparkSession.range(bins)
+        .select(F.col("id").cast("int").alias("bin"), lo.alias("__lo"), w.alias("__w"))
+        .filter(F.col("__lo").isNotNull())
     )
-    if keys:
-        domain = rng.select(*keys, "__lo", "__w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    else:
-        domain = (
-            df.sparkSession.range(bins)
-            .select(F.col("id").cast("int").alias("bin"), lo.alias("__lo"), w.alias("__w"))
-            .filter(F.col("__lo").isNotNull())
-        )
-    out = domain.join(counts, on=[*keys, "bin"], how="left")
     b = F.col("bin").cast("double")
-    return out.select(
-        *keys,
+    return domain.join(counts, on="bin", how="left").select(
         F.col("bin").cast("bigint").alias("bin"),
         (F.col("__lo") + b * F.col("__w")).alias("bin_lo"),
         (F.col("__lo") + (b + 1.0) * F.col("__w")).alias("bin_hi"),

@@ -20,12 +20,6 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str = ORD) -> DataFram
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
-def first_rank_flag(df: DataFrame, keys: Sequence[str], name: str, order: str = ORD) -> DataFrame:
-    """Adds boolean ``name``: true on the lowest-``order`` row of each key (NULL keys equal)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).asc())
-    return df.withColumn(name, F.row_number().over(w) == 1)
-
-
 def table_flag(df: DataFrame, predicate: Column) -> Column:
     """Scalar column: true when any row of ``df`` satisfies ``predicate`` (NULL counts as false).
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayline.operators.rows import keep_first
 from quayline.plans.cleaning.canal import NORMAL, with_dates
 
 # Disruption events: the first month of each disruption, and its display name.
@@ -137,3 +138,37 @@ def canal_diversion_load(cleaned_canal: DataFrame) -> DataFrame:
         gap.alias("shortfall"),
         (F.try_divide(gap, F.col("normal_mean")) * F.lit(100.0)).alias("shortfall_pct"),
     )
+
+
+def canal_disruption_episodes(cleaned: DataFrame) -> DataFrame:
+    """Every run of crisis months of a waterway, with its lowest month and its recovery.
+
+    Traffic has recovered in the first later month that reaches the waterway's normal mean,
+    whatever that month's flag. Of repeated months the first in file order counts.
+    """
+    by_month = Window.partitionBy("waterway").orderBy("year_month")
+    later = by_month.rowsBetween(1, Window.unboundedFollowing)
+    crisis = F.col("is_crisis") == 1
+    month = F.col("year_month")
+    months = keep_first(cleaned, ["waterway", "year_month"]).withColumns(
+        {
+            "starts": crisis & (F.lag("is_crisis", 1, 0).over(by_month) != 1),
+            "recovery_month": F.min(F.when(F.col("transit_vs_normal") >= 1, month)).over(later),
+        }
+    )
+    total = F.col("total_transits")
+    episodes = (
+        months.withColumn("episode", F.count_if("starts").over(by_month))
+        .filter(crisis)
+        .groupBy("waterway", "episode")
+        .agg(
+            F.min(month).alias("start_month"),
+            F.max(month).alias("end_month"),
+            F.count(F.lit(1)).alias("n_months"),
+            F.min(total).alias("low_transits"),
+            F.min_by(month, F.when(total.isNotNull(), F.struct(total, month))).alias("low_month"),
+            F.max_by("recovery_month", month).alias("recovery_month"),
+        )
+    )
+    first_day = [F.to_date(F.concat(c, F.lit("-01"))) for c in (F.col("recovery_month"), F.col("end_month"))]
+    return episodes.drop("episode").withColumn("months_to_recover", F.months_between(*first_day).cast("bigint"))

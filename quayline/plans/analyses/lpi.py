@@ -89,8 +89,8 @@ def timeliness_test(lpi: DataFrame) -> DataFrame:
 
 def timeliness_histograms(lpi: DataFrame, bins: int = 10) -> DataFrame:
     _, grp = score_groups(lpi)
-    grouped = lpi.select(grp.alias("grp"), "timeliness").filter(F.col("grp").isNotNull())
-    return histogram(grouped, "timeliness", bins, keys=["grp"])
+    groups = [histogram(lpi.filter(grp == g), "timeliness", bins).select(F.lit(g).alias("grp"), "*") for g in ("high", "low")]
+    return groups[0].unionByName(groups[1])
 
 
 def port_depth_by_iso3(wpi: DataFrame) -> DataFrame:

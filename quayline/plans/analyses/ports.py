@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import unicodedata
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayline.functions import indicator, remove_text, to_number
@@ -110,3 +114,39 @@ def port_risk_by_country(cleaned_ports: DataFrame) -> DataFrame:
 def approx_depth_median_imputation(wpi: DataFrame) -> DataFrame:
     """Port cleaning with a sketch median of depth, for inputs with very many distinct depths."""
     return clean_ports(wpi, median_method="approx").select("_ord", "max_depth", "risk_score", "infrastructure_score")
+
+
+def same_spelling() -> Callable[[str], Column]:
+    """A text without what spellings differ in: composition of accents, letter case, stray spaces."""
+
+    @F.pandas_udf("string")
+    def plain(texts: pd.Series) -> pd.Series:
+        def one(text: str | None) -> str | None:
+            if text is None:
+                return None
+            return unicodedata.normalize("NFC", " ".join(unicodedata.normalize("NFC", text).casefold().split()))
+
+        return texts.map(one)
+
+    return plain
+
+
+def merge_port_spellings(cleaned_ports: DataFrame) -> DataFrame:
+    """Every listing with the first listing of the same port, however spelt, and their number.
+
+    Accents, punctuation and words tell ports apart. A listing without a name or country is
+    a port of its own.
+    """
+    plain = same_spelling()
+    listings = cleaned_ports.select("_ord", "port_name", "country").withColumns(
+        {"name_key": plain("port_name"), "country_key": plain("country")}
+    )
+    unnamed = F.col("name_key").isNull() | F.col("country_key").isNull()
+    port = Window.partitionBy("name_key", "country_key", F.when(unnamed, F.col("_ord")))
+    return listings.select(
+        "_ord",
+        "port_name",
+        "country",
+        F.min("_ord").over(port).alias("kept_ord"),
+        F.count(F.lit(1)).over(port).alias("n_listings"),
+    )

@@ -6,13 +6,15 @@ port holding a large share of routes is reduced map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.operators.matrix import zero_filled_counts
 from quayline.operators.ranking import top_k_per_group
 
 HIGH = "High"
+RISK_LEVELS = ["Low", "Medium", HIGH]
+BAND_KM, LAST_BAND = 100, 50
 
 
 def distance_vs_duration(routes: DataFrame) -> DataFrame:
@@ -174,3 +176,38 @@ def port_closure_impact(cleaned_routes: DataFrame, max_extra_km: float = 100.0)
         extra.alias("extra_km"),
         (F.col("fallback_port").isNull() | (extra > F.lit(float(max_extra_km)))).alias("single_point"),
     )
+
+
+def predict_route_risk(cleaned_routes: DataFrame, held_out: Column | None = None, weight: float = 10.0) -> DataFrame:
+    """A risk level for every route without a known one, and for the rated routes held out.
+
+    Routes are compared with rated ones of the same country and distance band. The shares of
+    the three levels there are drawn towards the country's, and those towards the shares of
+    all routes, each counting as ``weight`` routes; so a rare band follows its country. By
+    default every fifth position in the file is held out.
+    """
+    held_out = F.col("_ord") % 5 == 0 if held_out is None else held_out
+    level = F.col("risk_level")
+    known = F.coalesce(level.isin(RISK_LEVELS), F.lit(False))
+    band = F.least(F.floor(F.col("distance_km") / BAND_KM), F.lit(LAST_BAND))
+    routes = cleaned_routes.select("_ord", "risk_level", "country_iso", band.alias("band"), (known & ~held_out).alias("rated"))
+    cells = routes.groupBy("country_iso", "band").agg(
+        *[F.count_if(F.col("rated") & (level == name)).alias(name) for name in RISK_LEVELS]
+    )
+    everywhere = cells.select(F.struct(*[F.sum(name).alias(name) for name in RISK_LEVELS])).scalar()
+    country = Window.partitionBy("country_iso")
+
+    def shares(counts: list[Column], prior: list[Column]) -> list[Column]:
+        n = sum(counts, F.lit(weight))
+        return [(c + p * weight) / n for c, p in zip(counts, prior)]
+
+    share = [F.lit(1 / len(RISK_LEVELS))] * len(RISK_LEVELS)
+    share = shares([everywhere.getField(name) for name in RISK_LEVELS], share)
+    share = shares([F.sum(name).over(country) for name in RISK_LEVELS], share)
+    share = shares([F.col(name) for name in RISK_LEVELS], share)
+    likeliest = F.greatest(*[F.struct(s.alias("share"), F.lit(name).alias("level")) for s, name in zip(share, RISK_LEVELS)])
+    cells = cells.select(
+        F.col("country_iso").alias("_country"), F.col("band").alias("_band"), likeliest["level"].alias("predicted_level")
+    )
+    same_cell = F.col("country_iso").eqNullSafe(F.col("_country")) & F.col("band").eqNullSafe(F.col("_band"))
+    return routes.filter(~F.col("rated")).join(cells, same_cell).select("_ord", "risk_level", "predicted_level")

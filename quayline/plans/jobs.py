@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayline import __version__
 from quayline.plans.analyses import canal as canal_a
 from quayline.plans.analyses import consistency
 from quayline.plans.analyses import lpi as lpi_a
@@ -41,7 +42,7 @@ def _cleaned(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, folder: str, table: str, name: str, df: DataFrame) -> DataFrame:
-    fp = input_fingerprint(spark, [table_path(folder, table)], {"q": name})
+    fp = input_fingerprint(spark, [table_path(folder, table)], {"q": name, "v": __version__})
     return read_committed(spark, commit_table(spark, df, output_root(spark), name, fp))
 
 
@@ -168,6 +169,10 @@ def port_risk_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return ports_a.port_risk_by_country(_cleaned(spark, folder, "port_index"))
 
 
+def merge_port_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    return ports_a.merge_port_spellings(_cleaned(spark, folder, "port_index"))
+
+
 def approx_depth_median_imputation(spark: SparkSession, folder: str) -> DataFrame:
     return ports_a.approx_depth_median_imputation(_t(spark, folder, "port_index"))
 
@@ -233,6 +238,10 @@ def canal_diversion_load(spark: SparkSession, folder: str) -> DataFrame:
     return canal_a.canal_diversion_load(_cleaned(spark, folder, "waterway_transits"))
 
 
+def canal_disruption_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return canal_a.canal_disruption_episodes(_cleaned(spark, folder, "waterway_transits"))
+
+
 def waterway_calendar_check(spark: SparkSession, folder: str) -> DataFrame:
     return canal_a.waterway_calendar_check(_t(spark, folder, "waterway_transits"))
 
@@ -271,6 +280,10 @@ def port_alternatives_by_risk(spark: SparkSession, folder: str) -> DataFrame:
     return routes_a.port_alternatives_by_risk(_cleaned(spark, folder, "route_legs"), _cleaned(spark, folder, "port_index"))
 
 
+def predict_route_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return routes_a.predict_route_risk(_cleaned(spark, folder, "route_legs"))
+
+
 def route_speed_check(spark: SparkSession, folder: str) -> DataFrame:
     return routes.route_speed_check(_t(spark, folder, "route_legs"))
 
