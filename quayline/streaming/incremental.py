@@ -22,11 +22,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from quayline.sources.storage import SUCCESS, _jvm_path, exists
 
@@ -52,16 +55,21 @@ def publish(spark: SparkSession, df: DataFrame, final: str, partition_by: Sequen
     return True
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame:
+def read_latest(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
     """Rows of the newest published version of every bucket of the table at ``root``.
 
     Versions are listed in ``root/versions``; a bucket whose newest version is empty
-    contributes no rows.
+    contributes no rows. The versions, one a bucket, become a filter on the folders, so no
+    superseded file is opened. A table that has no rows yet is empty and has ``schema``.
     """
+    if not exists(spark, f"{root}/data"):
+        return spark.createDataFrame([], schema or StructType())
     versions = spark.read.option("basePath", f"{root}/versions").parquet(f"{root}/versions/{BATCH}=*")
     latest = versions.groupBy(BUCKET).agg(F.max(BATCH).alias(BATCH))
+    by_batch = latest.groupBy(BATCH).agg(F.collect_list(BUCKET).alias(BUCKET)).collect()
+    current = reduce(or_, [(F.col(BATCH) == v[BATCH]) & F.col(BUCKET).isin(v[BUCKET]) for v in by_batch])
     data = spark.read.option("basePath", f"{root}/data").parquet(f"{root}/data/{BUCKET}=*/{BATCH}=*")
-    return data.join(F.broadcast(latest), on=[BUCKET, BATCH], how="left_semi").drop(BUCKET, BATCH)
+    return data.filter(current).drop(BUCKET, BATCH)
 
 
 @dataclass
@@ -127,6 +135,8 @@ class KeyedCleaner:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch.isEmpty():
+            return
         landed = batch.withColumn(BUCKET, self.bucket_of(spark)).repartition(BUCKET)
         publish(spark, landed, f"{self.landing}/{BATCH}={batch_id}", partition_by=[BUCKET])
         flips = False

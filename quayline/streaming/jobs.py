@@ -67,26 +67,27 @@ def routes_cleaner(root: str, buckets: int | None = None) -> KeyedCleaner:
     )
 
 
-def _result(spark: SparkSession, root: str, name: str = "result") -> DataFrame:
-    return read_latest(spark, f"{root}/{name}").drop(BUCKET)
+def _result(spark: SparkSession, cleaner: KeyedCleaner, schema) -> DataFrame:
+    nothing = cleaner.clean(spark.createDataFrame([], schema), {name: F.lit(False) for name in cleaner.flags})
+    return read_latest(spark, cleaner.output(), nothing.schema).drop(BUCKET)
 
 
 def canal_transits_stream(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
     cleaner = canal_cleaner(root)
     _run(spark, source, WATERWAY_TRANSITS, cleaner, files_per_batch)
-    return _result(spark, root)
+    return _result(spark, cleaner, WATERWAY_TRANSITS)
 
 
 def trade_flows_stream_upsert(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
     cleaner = trade_cleaner(root)
     _run(spark, source, TRADE_FLOWS, cleaner, files_per_batch)
-    return _result(spark, root)
+    return _result(spark, cleaner, TRADE_FLOWS)
 
 
 def route_legs_stream_clean(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
     cleaner = routes_cleaner(root)
     _run(spark, source, ROUTE_LEGS, cleaner, files_per_batch)
-    return _result(spark, root)
+    return _result(spark, cleaner, ROUTE_LEGS)
 
 
 def event_traffic_stream(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:

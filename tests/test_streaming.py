@@ -7,7 +7,7 @@ import pytest
 
 from quayline.plans.cleaning.routes import clean_routes
 from quayline.plans.cleaning.trade import clean_trade
-from quayline.schemas import ROUTE_LEGS, TRADE_FLOWS
+from quayline.schemas import ROUTE_LEGS, TRADE_FLOWS, WATERWAY_TRANSITS
 from quayline.streaming import jobs as streams
 from quayline.streaming.incremental import read_latest
 
@@ -78,3 +78,17 @@ def test_bucket_count_is_kept_when_shuffle_partitions_change(spark):
     assert os.listdir(os.path.join(state, "layout")) == ["buckets=3"]
     with pytest.raises(ValueError):
         streams.routes_cleaner(state, buckets=5).bucket_count(spark)
+
+
+def test_arrivals_without_usable_rows_give_an_empty_table(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    arrive(spark, f"{base}/routes", "piece-0", [], ROUTE_LEGS)
+    assert streams.route_legs_stream_clean(spark, f"{base}/routes/*", f"{base}/routes-state").count() == 0
+    rows = [(0, "Hamburg", "Kiel", "DEU", 96.0, 70.0, "Low")]
+    arrive(spark, f"{base}/routes", "piece-1", rows, ROUTE_LEGS)
+    out = streams.route_legs_stream_clean(spark, f"{base}/routes/*", f"{base}/routes-state")
+    assert same(out, clean_routes(spark.createDataFrame(rows, ROUTE_LEGS)))
+    # A month whose date cannot be read.
+    arrive(spark, f"{base}/months", "piece-0", [(0, "A", "bad", 1, 1, 2, "Normal")], WATERWAY_TRANSITS)
+    out = streams.canal_transits_stream(spark, f"{base}/months/*", f"{base}/months-state")
+    assert out.count() == 0 and "rolling_3m" in out.columns
