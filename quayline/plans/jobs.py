@@ -22,7 +22,7 @@ from quayline.plans.analyses import routes as routes_a
 from quayline.plans.analyses import trade as trade_a
 from quayline.plans.cleaning import canal, routes, trade
 from quayline.plans.pipeline import clean_all_datasets as run_all
-from quayline.plans.pipeline import commit_cleaned
+from quayline.plans.pipeline import clean_dataset, commit_cleaned, commit_quality_report
 from quayline.schemas import RAW_SCHEMAS
 from quayline.sources.storage import commit_table, input_fingerprint, read_committed, workspace
 from quayline.sources.tables import read_table, read_tables, table_path
@@ -46,26 +46,26 @@ def _quarantine(spark: SparkSession, folder: str, table: str, name: str, df: Dat
     return read_committed(spark, commit_table(spark, df, output_root(spark), name, fp))
 
 
-# Cleaning jobs: each commits its cleaned table and profiles and returns the stored table.
+# Cleaning jobs: each commits its cleaned table, profiles and log, and returns the stored table.
 
 def clean_lpi(spark: SparkSession, folder: str) -> DataFrame:
-    return commit_cleaned(spark, folder, "country_scores", output_root(spark))
+    return clean_dataset(spark, folder, "country_scores", output_root(spark))
 
 
 def clean_ports(spark: SparkSession, folder: str) -> DataFrame:
-    return commit_cleaned(spark, folder, "port_index", output_root(spark))
+    return clean_dataset(spark, folder, "port_index", output_root(spark))
 
 
 def clean_trade(spark: SparkSession, folder: str) -> DataFrame:
-    return commit_cleaned(spark, folder, "trade_flows", output_root(spark))
+    return clean_dataset(spark, folder, "trade_flows", output_root(spark))
 
 
 def clean_canal(spark: SparkSession, folder: str) -> DataFrame:
-    return commit_cleaned(spark, folder, "waterway_transits", output_root(spark))
+    return clean_dataset(spark, folder, "waterway_transits", output_root(spark))
 
 
 def clean_routes(spark: SparkSession, folder: str) -> DataFrame:
-    return commit_cleaned(spark, folder, "route_legs", output_root(spark))
+    return clean_dataset(spark, folder, "route_legs", output_root(spark))
 
 
 def clean_all_datasets(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +73,7 @@ def clean_all_datasets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return run_all(spark, folder, output_root(spark)).quality_report
+    return commit_quality_report(spark, folder, output_root(spark))
 
 
 def audit_log(spark: SparkSession, folder: str) -> DataFrame:

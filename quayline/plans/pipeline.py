@@ -56,36 +56,58 @@ def _fingerprint(spark: SparkSession, folder: str, tables, fmt: str) -> str:
 
 
 def commit_cleaned(spark: SparkSession, folder: str, table: str, out_root: str, fmt: str = "parquet") -> DataFrame:
-    """Clean one raw table, commit it with its before/after profile, and return it as stored."""
-    return _commit_cleaned(spark, folder, table, out_root, fmt)[0]
-
-
-def _commit_cleaned(spark: SparkSession, folder: str, table: str, out_root: str, fmt: str):
+    """Clean one raw table, commit it, and return it as stored."""
     ds = BY_TABLE[table]
-    fp = _fingerprint(spark, folder, [table], fmt)
 
     def cleaned() -> DataFrame:
         return ds.clean(read_table(spark, folder, table))
 
-    path = commit_table(spark, cleaned, out_root, ds.output, fp, fmt, options=_options(fmt))
+    path = commit_table(
+        spark, cleaned, out_root, ds.output, _fingerprint(spark, folder, [table], fmt), fmt, options=_options(fmt)
+    )
     schema = cleaned().schema if fmt == "csv" else None
-    stored = read_committed(spark, path, fmt, schema=schema, options=_options(fmt, reading=True))
+    return read_committed(spark, path, fmt, schema=schema, options=_options(fmt, reading=True))
+
+
+def commit_profile(spark: SparkSession, folder: str, table: str, out_root: str, fmt: str = "parquet") -> str:
+    """Commit the profiles of one dataset before and after cleaning; returns their folder."""
+    ds = BY_TABLE[table]
 
     def profile() -> DataFrame:
-        before = quality_profile(read_table(spark, folder, table), f"{ds.output}:before", "file")
-        return before.unionByName(quality_profile(stored, f"{ds.output}:after", "file"))
+        after = quality_profile(commit_cleaned(spark, folder, table, out_root, fmt), f"{ds.output}:after", "file")
+        return quality_profile(read_table(spark, folder, table), f"{ds.output}:before", "file").unionByName(after)
 
-    profile_path = commit_table(spark, profile, out_root, f"{ds.output}_profile", fp)
-    return stored, profile_path
+    return commit_table(spark, profile, out_root, f"{ds.output}_profile", _fingerprint(spark, folder, [table], fmt))
 
 
-def quality_report(stored: dict[str, DataFrame]) -> DataFrame:
-    """One profile row per stored cleaned table, computed from what was read back."""
-    parts = [quality_profile(df, name, "file") for name, df in stored.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def commit_log(spark: SparkSession, folder: str, table: str, out_root: str, fmt: str = "parquet") -> str:
+    """Commit the log of one dataset's cleaning actions; returns its folder."""
+    ds = BY_TABLE[table]
+
+    def log() -> DataFrame:
+        stored = commit_cleaned(spark, folder, table, out_root, fmt)
+        return number_steps([ds.actions(spark, read_table(spark, folder, table), stored)])
+
+    return commit_table(spark, log, out_root, f"{ds.output}_log", _fingerprint(spark, folder, [table], fmt))
+
+
+def clean_dataset(spark: SparkSession, folder: str, table: str, out_root: str, fmt: str = "parquet") -> DataFrame:
+    """Run one cleaning job: commit the cleaned table with its profiles and its log, and return the table."""
+    stored = commit_cleaned(spark, folder, table, out_root, fmt)
+    commit_profile(spark, folder, table, out_root, fmt)
+    commit_log(spark, folder, table, out_root, fmt)
+    return stored
+
+
+def commit_quality_report(spark: SparkSession, folder: str, out_root: str, fmt: str = "parquet") -> DataFrame:
+    """Clean what is not cleaned yet, and commit one profile row per stored table."""
+    fp = _fingerprint(spark, folder, [d.table for d in DATASETS], fmt)
+
+    def report() -> DataFrame:
+        profiles = {d.output: commit_profile(spark, folder, d.table, out_root, fmt) for d in DATASETS}
+        return report_from_profiles(spark, profiles)
+
+    return read_committed(spark, commit_table(spark, report, out_root, "quality_report", fp))
 
 
 def report_from_profiles(spark: SparkSession, profile_paths: dict[str, str]) -> DataFrame:
@@ -115,15 +137,14 @@ class CleaningRun:
 def clean_all_datasets(spark: SparkSession, folder: str, out_root: str, fmt: str = "parquet") -> CleaningRun:
     """Run the five cleaning jobs, then the quality report and the audit log, restartably."""
     raw = {d.table: read_table(spark, folder, d.table) for d in DATASETS}
-    committed = {d.output: _commit_cleaned(spark, folder, d.table, out_root, fmt) for d in DATASETS}
-    stored = {name: c[0] for name, c in committed.items()}
-    profiles = {name: c[1] for name, c in committed.items()}
+    stored = {d.output: clean_dataset(spark, folder, d.table, out_root, fmt) for d in DATASETS}
     fp = _fingerprint(spark, folder, [d.table for d in DATASETS], fmt)
-    report_path = commit_table(spark, lambda: report_from_profiles(spark, profiles), out_root, "quality_report", fp)
 
     def log() -> DataFrame:
-        actions = [d.actions(spark, raw[d.table], stored[d.output], order=i + 1) for i, d in enumerate(DATASETS)]
-        return number_steps(actions)
+        logs = [read_committed(spark, commit_log(spark, folder, d.table, out_root, fmt)) for d in DATASETS]
+        return number_steps(
+            [one.select("*", F.lit(i).alias("__dataset_order"), F.col("step").alias("__seq")) for i, one in enumerate(logs)]
+        )
 
     log_path = commit_table(spark, log, out_root, "etl_log", fp, fmt, options=_options(fmt))
 
@@ -148,6 +169,6 @@ def clean_all_datasets(spark: SparkSession, folder: str, out_root: str, fmt: str
     return CleaningRun(
         summary=read_committed(spark, summary_path),
         cleaned=stored,
-        quality_report=read_committed(spark, report_path),
+        quality_report=commit_quality_report(spark, folder, out_root, fmt),
         audit_log=read_committed(spark, log_path, fmt, schema=log_schema, options=_options(fmt, reading=True)),
     )
