@@ -26,11 +26,15 @@ KINDS = ["assign", "access", "hex", "entropy"]
 ALLOWED = [
     r"^[A-Za-z]+$",
     r"^[0-9+/_=-]+$",
-    r"(?i)example|placeholder|changeme|xxxx|0123456|1234567|abcdef",
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    r"^[a-z0-9]+([/_-][a-z0-9]{1,12})+/?$",
+    r"^[a-z0-9]{1,12}([/_-][a-z0-9]{1,12})+/?$",
 ]
-"""Strings that are no secrets: plain words, numbers, placeholders, UUIDs, slugs and paths of short words."""
+"""Strings that are no secrets: plain words, numbers, UUIDs, slugs and paths of short words."""
+PLACEHOLDER = (
+    r"(?i)(?<![a-z0-9])[a-z0-9]*?"
+    r"(?:example|placeholder|changeme|xxxx|0123456|1234567|abcdef)[a-z0-9]*+"
+)
+"""A part of a string, between separators, that stands for a secret; the other parts are judged without it."""
 
 
 @dataclass(frozen=True)
@@ -49,8 +53,30 @@ CLASSES = [
         4.0,
     ),
     CharacterClass(r"\b[0-9A-F]{24,}\b", "0123456789ABCDEF", 24, 3.0),
+    CharacterClass(
+        r"(?<![A-Za-z0-9])[a-z0-9]{16,}+(?![A-Z])",
+        "abcdefghijklmnopqrstuvwxyz0123456789",
+        16,
+        3.2,
+    ),
+    CharacterClass(
+        r"(?<![A-Za-z0-9])[A-Z0-9]{16,}+(?![a-z])",
+        "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+        16,
+        3.2,
+    ),
+    CharacterClass(
+        r"(?<![A-Za-z0-9])[A-Za-z0-9]{16,}+",
+        "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
+        16,
+        3.5,
+    ),
 ]
-"""Candidate strings with the window's length and the entropy, in bits a character, that a secret reaches."""
+"""Candidate strings with the window's length and the entropy, in bits a character, that a secret reaches.
+
+A random string's entropy grows with its alphabet and its window, so each has its own
+threshold: at most about one in twenty random strings of the window's length stays below it.
+"""
 
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
@@ -126,12 +152,15 @@ def peak_entropy(value: Column, kind: CharacterClass) -> Column:
 
 
 def _looks_random(kind: CharacterClass):
-    def accept(value: Column) -> Column:
+    def judge(value: Column) -> Column:
         allowed = F.lit(False)
         for pattern in ALLOWED:
             allowed = allowed | F.rlike(value, F.lit(pattern))
         return F.when(allowed, False).otherwise(peak_entropy(value, kind) >= kind.bits)
 
+    def accept(value: Column) -> Column:
+        return F.exists(F.array(F.regexp_replace(value, F.lit(PLACEHOLDER), F.lit(""))), judge)
+
     return accept
 
 
@@ -139,7 +168,7 @@ def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with _spans: every secret's start, kind (an index into ``KINDS``) and end, in order.
 
     Null texts have no spans. Known formats are always reported, and may overlap each other;
-    a high-entropy string is left out if a known format overlaps it.
+    a high-entropy string is left out if a known format overlaps it or a longer one holds it.
     """
     text = F.coalesce(text_col, F.lit(""))
     known = F.concat(
@@ -152,10 +181,18 @@ def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "_random",
         lambda r: ~F.exists("_known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])),
     )
+    longest = F.filter(
+        "_fresh",
+        lambda r: ~F.exists(
+            "_fresh",
+            lambda o: (o["start"] <= r["start"]) & (r["end"] <= o["end"]) & (o["end"] - o["start"] > r["end"] - r["start"]),
+        ),
+    )
     return (
         docs.withColumns({"_known": known, "_random": random})
-        .withColumn("_spans", F.array_sort(F.array_distinct(F.concat("_known", fresh))))
-        .drop("_known", "_random")
+        .withColumn("_fresh", fresh)
+        .withColumn("_spans", F.array_sort(F.array_distinct(F.concat("_known", longest))))
+        .drop("_known", "_random", "_fresh")
     )
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -132,6 +133,35 @@ def test_secrets_are_found_and_masked(spark):
     assert clean == ["é [SECRET], x [SECRET] [SECRET] [SECRET]!", "secret=abc [SECRET]", None, texts[3]]
 
 
+def test_random_secrets_of_small_alphabets_are_found(spark):
+    # Made-up credentials.
+    rng = random.Random(8)
+    lower, base32 = string.ascii_lowercase + string.digits, string.ascii_uppercase + "234567"
+    mixed = string.ascii_letters + string.digits
+    keys = ["".join(rng.choices(a, k=n)) for a in (lower, base32, mixed) for n in (16, 20, 24, 32) for _ in range(50)]
+    docs = spark.createDataFrame([(f"the key {k} is new",) for k in keys], "text string")
+    found = [r.text for r in secret_scan.redact(docs).collect()]
+    assert found.count("the key [SECRET] is new") > 0.93 * len(keys)
+
+
+def test_allowed_parts_do_not_hide_a_secret_beside_them(spark):
+    # Made-up credentials.
+    long = "k3v9x0q7m2z8w1t6r4y5p0b7n3c8d2f6g1h9j4l5"
+    texts = [
+        f"{long}-prod",
+        f"/example/{long}",
+        "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+        "a-guide-to-the-ports-of-2019/part-2",
+        "5f0c2a77-9d1e-4b36-8a4f-0e6b7c21d953",
+        f"{long}+{long[::-1]}",
+    ]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    clean = [r.text for r in secret_scan.redact(docs).collect()]
+    assert clean == ["[SECRET]", "[SECRET]", *texts[2:5], "[SECRET]"]
+    spans = secret_scan.scan(docs).select(F.size("_spans").alias("n")).collect()
+    assert [r.n for r in spans] == [1, 1, 0, 0, 0, 1]
+
+
 def test_token_ids_equal_the_library_and_decode_to_the_text(docs, no_docs):
     import tiktoken
 
