@@ -25,8 +25,11 @@ END = 0
 SHARD_DOCUMENTS = 4096
 SHARD_TOKENS = 8_000_000
 """A shard is full at either size; further documents go to further shards."""
-QUERY_TERMS = 12
 NEIGHBOURS = 8
+"""Related documents the index returns at a time."""
+COMMON = 1 / 16
+"""Tokens in more than this share of a shard's documents are scored for all seeds at once."""
+TERMS_AT_ONCE = 512
 K1, B = 1.2, 0.75
 
 SCHEMA = (
@@ -52,6 +55,20 @@ def token_ids(ranks: list[bytes]) -> Callable[[str], np.ndarray]:
     return lambda text: np.frombuffer(words.ids_of(text) + END.to_bytes(4, "little"), "<u4")
 
 
+def common_scores(n: int, doc: np.ndarray, term: np.ndarray, weight: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """For each seed and document, the summed weights of the ``common`` terms that both hold."""
+    scores = np.zeros((n, n), np.float32)
+    for at in range(0, len(common), TERMS_AT_ONCE):
+        part = common[at : at + TERMS_AT_ONCE]
+        place = np.full(term.max() + 1, -1)
+        place[part] = np.arange(len(part))
+        held = place[term] >= 0
+        weights = np.zeros((n, len(part)), np.float32)
+        weights[doc[held], place[term[held]]] = weight[held]
+        scores += (weights > 0).astype(np.float32) @ weights.T
+    return scores
+
+
 class Index:
     """Inverted index of one shard: for each token the documents that hold it, with BM25 weights."""
 
@@ -67,33 +84,37 @@ class Index:
         self.idf[df < 2] = 0  # no other document holds the token
         size = np.array([len(d) for d in docs], np.float64)
         weight = self.idf[self.terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * size[doc] / size.mean()))
+        common = df > n * COMMON
+        self.scores = common_scores(n, doc, self.terms, weight, np.flatnonzero(common))
         order = np.argsort(self.terms, kind="stable")
         self.docs, self.weights = doc[order], weight[order]
         self.starts = np.cumsum([0, *df])
-        self.unused = np.ones(n)
+        self.listed = np.where(common | (df < 2), 0, df)
+        self.unused = np.ones(n, bool)
         self.next = 0
 
     def take(self, i: int) -> int:
-        self.unused[i] = 0
+        self.unused[i] = False
         return i
 
-    def neighbours(self, seed: int) -> list[int]:
-        """Unused documents most related to ``seed`` by its most telling tokens, best first."""
+    def relatedness(self, seed: int) -> np.ndarray:
+        """BM25 scores of all documents for all tokens of ``seed``."""
         own = self.terms[self.ends[seed] : self.ends[seed + 1]]
-        if len(own) > QUERY_TERMS:
-            own = own[np.argpartition(-self.idf[own], QUERY_TERMS)[:QUERY_TERMS]]
-        lists = [slice(self.starts[t], self.starts[t + 1]) for t in own if self.idf[t] > 0]
-        if not lists:
-            return []
-        scores = np.bincount(
-            np.concatenate([self.docs[s] for s in lists]),
-            np.concatenate([self.weights[s] for s in lists]),
-            len(self.unused),
-        )
-        scores *= self.unused
-        best = np.argpartition(-scores, NEIGHBOURS)[:NEIGHBOURS] if len(scores) > NEIGHBOURS else np.arange(len(scores))
-        best = best[np.lexsort((best, -scores[best]))]
-        return best[scores[best] > 0].tolist()
+        sizes = self.listed[own]
+        ends = np.cumsum(sizes)
+        at = np.arange(ends[-1]) + np.repeat(self.starts[own] - ends + sizes, sizes)
+        return self.scores[seed] + np.bincount(self.docs[at], self.weights[at], len(self.unused))
+
+    def neighbours(self, seed: int) -> Iterator[int]:
+        """Documents related to ``seed``, best first, as long as an unused one is left."""
+        scores = self.relatedness(seed)
+        while True:
+            scores[~self.unused] = 0
+            best = np.argpartition(-scores, NEIGHBOURS)[:NEIGHBOURS] if len(scores) > NEIGHBOURS else np.arange(len(scores))
+            best = best[scores[best] > 0]
+            if not len(best):
+                return
+            yield from best[np.lexsort((best, -scores[best]))].tolist()
 
     def any_unused(self) -> int | None:
         while self.next < len(self.unused) and not self.unused[self.next]:
@@ -111,8 +132,9 @@ class Index:
                     break
                 full = yield self.take(i)
                 last = i
-            related = self.neighbours(last) if full else []
-            seed = related[0] if related else self.any_unused()
+            seed = next(self.neighbours(last), None) if full else None
+            if seed is None:
+                seed = self.any_unused()
 
 
 class Windows:

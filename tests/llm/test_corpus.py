@@ -191,6 +191,27 @@ def test_packed_pieces_hold_every_token_once(docs):
         assert [p.offset for p in own] == [0, *ends[:-1]] and ends[-1] <= 1024 and int(ends[-1]).bit_count() == 1
 
 
+def test_all_tokens_of_a_seed_count():
+    topic, rare = np.arange(100, 160), np.arange(1000, 1012)
+    docs = [np.r_[topic, rare], *[np.r_[t, 5000 + i] for i, t in enumerate(rare)], topic, *[topic[:9]] * 3]
+    index = packing.Index(docs)
+    assert next(index.neighbours(index.take(0))) == 13
+    scores = index.relatedness(0)
+    n, size = len(docs), np.array([len(d) for d in docs])
+    for i, d in enumerate(docs):
+        df = [sum(t in other for other in docs) for t in np.intersect1d(d, docs[0])]
+        norm = 1 + packing.K1 * (1 - packing.B + packing.B * size[i] / size.mean())
+        want = sum(np.log1p((n - f + 0.5) / (f + 0.5)) * (packing.K1 + 1) / norm for f in df if f > 1)
+        assert np.isclose(scores[i], want, rtol=1e-5)
+
+
+def test_related_documents_come_before_any_other():
+    docs = [np.array([7 + i % 2, 100 + i]) for i in range(60)]
+    order = packing.Index(docs).order()
+    taken = [next(order), *[order.send(False) for _ in docs[1:]]]
+    assert sorted(taken) == list(range(60)) and {i % 2 for i in taken[:30]} == {0}
+
+
 def test_repeated_bytes_equal_brute_force(docs, no_docs):
     length = repeated_text.LENGTH
     rows = docs.collect()
