@@ -1,9 +1,11 @@
 """Packing documents into training sequences, related documents side by side.
 
-Documents are taken in shards. Each shard has an inverted index over its documents' tokens
-with BM25 weights. A window starts with a seed document; the index returns the unused
-documents most related to it, which fill the window in that order. A document that does
-not fit goes on in the next window and becomes its seed, so windows have no padding.
+Documents are sorted by their most telling tokens, so that related ones meet in a shard
+however large the corpus is; ties are ordered by position, so that many equal documents
+can be divided. Each shard has an inverted index over its documents' tokens with BM25
+weights. A window starts with a seed document; the index returns the unused documents most
+related to it, which fill the window in that order. A document that does not fit goes on in
+the next window and becomes its seed, so windows have no padding.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from quayline.llm.byte_bpe import PATTERN, ROWS_AT_ONCE, WordCache, read_ranks
+from quayline.llm.common import stored
 
 SEQUENCE = 1024
 END = 0
@@ -35,6 +38,8 @@ K1, B = 1.2, 0.75
 SCHEMA = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 )
+TELLING = 3
+"""Tokens that decide a document's place among all documents."""
 ARROW_SCHEMA = pa.schema(
     [(n, pa.binary() if n == "ids" else pa.int64()) for n in [f.split()[0] for f in SCHEMA.split(", ")]]
 )
@@ -55,6 +60,16 @@ def token_ids(ranks: list[bytes]) -> Callable[[str], np.ndarray]:
     return lambda text: np.frombuffer(words.ids_of(text) + END.to_bytes(4, "little"), "<u4")
 
 
+def telling_tokens(ids: np.ndarray) -> list[int]:
+    """The tokens that say most about a document, best first: frequent in it and late in the vocabulary.
+
+    A byte-pair vocabulary lists frequent tokens first, so an id's logarithm grows with the token's rarity.
+    """
+    tokens, tf = np.unique(ids, return_counts=True)
+    best = np.lexsort((tokens, -np.log1p(tokens) * tf / (tf + K1)))[:TELLING]
+    return tokens[best].tolist() + [END] * (TELLING - len(best))
+
+
 def common_scores(n: int, doc: np.ndarray, term: np.ndarray, weight: np.ndarray, common: np.ndarray) -> np.ndarray:
     """For each seed and document, the summed weights of the ``common`` terms that both hold."""
     scores = np.zeros((n, n), np.float32)
@@ -194,13 +209,31 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks:
     One row per piece: doc_id, start (the document's tokens before it), length, ids (unsigned
     32-bit little-endian), doc_tokens, sequence_id, and offset in the sequence. Every token
     lies in exactly one piece. Null texts count as empty; an empty document is its end token.
-    Shards follow the input's partitions, so nothing is shuffled; ``ranks`` is a
-    vocabulary's rank file, readable by the driver.
+    ``ranks`` is a vocabulary's rank file, readable by the driver.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks or default_ranks()))
+    places = [f"place_{k}" for k in range(TELLING)]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = token_ids(vocabulary.value)
+        position = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                ids = [ids_of(text or "") for text in part.column(1).to_pylist()]
+                telling = zip(*map(telling_tokens, ids))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column(0).cast(pa.int64()),
+                        pa.array([i.tobytes() for i in ids], pa.binary()),
+                        *[pa.array(t, pa.int64()) for t in telling],
+                        pa.array(range(position, position + len(ids)), pa.int64()),
+                    ],
+                    names=["doc_id", "ids", *places, "position"],
+                )
+                position += len(ids)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Windows(TaskContext.get().partitionId() << 33)
         shard: list[tuple] = []
 
@@ -220,8 +253,8 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    shard.append((doc_id, ids_of(text or "")))
+                for doc_id, ids in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    shard.append((doc_id, np.frombuffer(ids, "<u4")))
                     tokens += len(shard[-1][1])
                     if len(shard) >= SHARD_DOCUMENTS or tokens >= SHARD_TOKENS:
                         yield from packed()
@@ -231,4 +264,6 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks:
         windows.close()
         yield from windows.batches()
 
-    return docs.select(id_col, text_col).mapInArrow(run, SCHEMA)
+    schema = ", ".join(["doc_id long, ids binary", *[f"{p} long" for p in places], "position long"])
+    tokens = stored(docs.select(id_col, text_col).mapInArrow(tokenize, schema), "token-ids")
+    return tokens.orderBy(*places, "position").select("doc_id", "ids").mapInArrow(run, SCHEMA)

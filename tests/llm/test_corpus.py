@@ -212,6 +212,20 @@ def test_related_documents_come_before_any_other():
     assert sorted(taken) == list(range(60)) and {i % 2 for i in taken[:30]} == {0}
 
 
+def test_related_documents_meet_from_all_partitions(spark):
+    words = [WORDS[k : k + 6] for k in range(0, 60, 6)]
+    texts = [" ".join(random.Random(i).choices(words[i % 10], k=60)) for i in range(640)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), 80), "doc_id long, text string")
+    topics = {}
+    for p in packing.pack(docs).collect():
+        topics.setdefault(p.sequence_id, set()).add(p.doc_id % 10)
+    assert np.mean([len(t) for t in topics.values()]) < 2
+
+
+def test_packing_no_documents(no_docs):
+    assert packing.pack(no_docs).count() == 0
+
+
 def test_repeated_bytes_equal_brute_force(docs, no_docs):
     length = repeated_text.LENGTH
     rows = docs.collect()
