@@ -8,11 +8,8 @@ it anywhere in a text of any length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.llm.common import shared, stored
@@ -24,11 +21,16 @@ CHUNK = 256
 STRIDE = 128
 TRAINING_ROWS = 1500
 """Most labelled documents of each class that the network is fitted on."""
-TRAINING_CHUNKS = 6
-"""Chunks that stand for a document during training, spread over its whole length."""
+TRAINING_BYTES = 16_000_000
+"""Once the documents of a class fill this, no further ones are fitted on; each counts with its whole text."""
 SLICE = 512 * STRIDE
 
 
+def padded(text: str | None) -> np.ndarray:
+    """Bytes of a text, with spaces up to the length of one chunk."""
+    return np.frombuffer((text or "").encode().ljust(CHUNK + WIDTH - 1), np.uint8)
+
+
 class Network:
     """``tables[k, byte, f]`` is what a byte at place k of a run adds to filter f."""
 
@@ -47,20 +49,26 @@ class Network:
             total += self.tables[k][data[..., k : k + n]]
         return np.maximum(total, 0, out=total)
 
-    def score(self, text: str | None) -> float:
-        """Probability of good quality, from chunks that cover the whole text; short texts are padded."""
-        data = np.frombuffer((text or "").encode().ljust(CHUNK + WIDTH - 1), np.uint8)
+    def pooled(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's largest chunk value over the whole text, and where that chunk starts."""
         runs = len(data) - WIDTH + 1
-        best = np.zeros(FILTERS)
+        best, first, filters = np.zeros(FILTERS), np.zeros(FILTERS, np.int64), np.arange(FILTERS)
         for at in range(0, max(runs - CHUNK, 0) + 1, SLICE):
             part = self.responses(data[at : at + SLICE + CHUNK + WIDTH - 1])
             sums = np.cumsum(np.vstack([np.zeros((1, FILTERS)), part]), axis=0, dtype=np.float64)
             starts = np.append(np.arange(0, len(part) - CHUNK, STRIDE), len(part) - CHUNK)
-            best = np.maximum(best, (sums[starts + CHUNK] - sums[starts]).max(axis=0) / CHUNK)
-        return float(probability(best @ self.out + self.shift[0]))
+            means = (sums[starts + CHUNK] - sums[starts]) / CHUNK
+            top = means.argmax(axis=0)
+            first = np.where(means[top, filters] > best, at + starts[top], first)
+            best = np.maximum(best, means[top, filters])
+        return best, first
 
-    def fit(self, chunks: np.ndarray, good: np.ndarray, epochs: int = 5, batch: int = 64, rate: float = 0.03):
-        """Fit to ``chunks[document, chunk, byte]`` by Adam; both classes count the same."""
+    def score(self, text: str | None) -> float:
+        """Probability of good quality, from chunks that cover the whole text; short texts are padded."""
+        return float(probability(self.pooled(padded(text))[0] @ self.out + self.shift[0]))
+
+    def fit(self, texts: list[np.ndarray], good: np.ndarray, epochs: int = 5, batch: int = 64, rate: float = 0.03):
+        """Fit to whole padded texts by Adam; both classes count the same."""
         rng = np.random.default_rng(2)
         params = [self.tables, self.bias, self.out, self.shift]
         moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
@@ -69,61 +77,43 @@ class Network:
         for _ in range(epochs):
             for rows in np.array_split(rng.permutation(len(good)), max(len(good) // batch, 1)):
                 step += 1
-                for p, g, (m, v) in zip(params, self._gradients(chunks[rows], good[rows], weight[rows]), moments):
+                for p, g, (m, v) in zip(params, self._gradients([texts[i] for i in rows], good[rows], weight[rows]), moments):
                     m += 0.1 * (g - m)
                     v += 0.01 * (g * g - v)
                     p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
         return self
 
-    def _gradients(self, chunks: np.ndarray, good: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
-        response = self.responses(chunks)  # document, chunk, run, filter
-        means = response.mean(axis=2)
-        chosen = means.argmax(axis=1)
-        pooled = np.take_along_axis(means, chosen[:, None], 1)[:, 0]
+    def _gradients(self, texts: list[np.ndarray], good: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
+        found = [self.pooled(data) for data in texts]
+        pooled = np.array([best for best, _ in found], np.float32)
         error = (weight * (probability(pooled @ self.out + self.shift[0]) - good) / len(good)).astype(np.float32)
         tables, bias = np.zeros_like(self.tables), np.zeros_like(self.bias)
-        docs, runs = np.arange(len(good)), response.shape[2]
         for f in range(FILTERS):
             # Only the chunk that won the pooling passes the error on, at runs the filter responds to.
-            active = (response[docs, chosen[:, f], :, f] > 0) * (error * self.out[f] / runs)[:, None]
+            won = np.stack([data[first[f] : first[f] + CHUNK + WIDTH - 1] for data, (_, first) in zip(texts, found)])
+            response = self.bias[f] + sum(self.tables[k, :, f][won[:, k : k + CHUNK]] for k in range(WIDTH))
+            active = (response > 0) * (error * self.out[f] / CHUNK)[:, None]
             bias[f] = active.sum()
-            won = chunks[docs, chosen[:, f]]
             for k in range(WIDTH):
-                tables[k, :, f] = np.bincount(won[:, k : k + runs].ravel(), active.ravel(), 256)
+                tables[k, :, f] = np.bincount(won[:, k : k + CHUNK].ravel(), active.ravel(), 256)
         return [tables, bias, pooled.T @ error, error.sum(keepdims=True)]
 
 
-def sample_chunks(text: str | None) -> np.ndarray:
-    """Evenly spread chunks of a whole text, the first at its start and the last at its end."""
-    size = CHUNK + WIDTH - 1
-    data = np.frombuffer((text or "").encode().ljust(size), np.uint8)
-    starts = np.linspace(0, len(data) - size, TRAINING_CHUNKS).astype(int)
-    return np.stack([data[s : s + size] for s in starts])
-
-
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Network:
     """Fit the network on a bounded sample of the labelled documents.
 
     ``labels`` has columns _id and label (1: good). At most ``TRAINING_ROWS`` documents of each
-    class take part. Without any label, every text scores near one half.
+    class take part, fewer if they are long. Without any label, every text scores near one half.
     """
     sample = stored(bounded_sample(labels, TRAINING_ROWS), "quality-sample")
-    texts = docs.select(F.col(id_col).alias("_id"), text_col).join(F.broadcast(sample), "_id")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chunks = [sample_chunks(text.as_py()).tobytes() for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_id"), pa.array(chunks, pa.binary()), batch.column("label")], names=["_id", "chunks", "label"]
-            )
-
-    id_type = sample.schema["_id"].dataType.simpleString()
-    found = texts.select("_id", F.col(text_col).alias("text"), F.col("label").cast("int").alias("label"))
-    rows = found.mapInArrow(run, f"_id {id_type}, chunks binary, label int").orderBy("_id", "chunks").collect()
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "_id")
+    texts = stored(texts.select("_id", "text", F.col("label").cast("int").alias("label")), "quality-texts")
+    before = Window.partitionBy("label").orderBy(F.xxhash64("_id"), "_id", "text").rowsBetween(Window.unboundedPreceding, -1)
+    filled = F.coalesce(F.sum(F.octet_length("text")).over(before), F.lit(0))
+    rows = texts.withColumn("filled", filled).filter(F.col("filled") < TRAINING_BYTES).orderBy("_id", "text").collect()
     network = Network()
     if rows:
-        data = np.frombuffer(b"".join(r.chunks for r in rows), np.uint8).reshape(len(rows), TRAINING_CHUNKS, -1)
-        network.fit(data, np.array([r.label for r in rows]))
+        network.fit([padded(r.text) for r in rows], np.array([r.label for r in rows]))
     return network
 
 

@@ -279,3 +279,16 @@ def test_classifiers_on_held_out_documents(spark, no_docs):
         assert np.mean([(r.score >= 0.5) == (r[column] == 1) for r in held_out]) > 0.9
         assert all(0 <= r.score <= 1 for r in scored)
         assert module.score(no_docs, module.fit(no_docs, labels)).count() == 0
+
+
+def test_quality_is_learned_from_junk_anywhere_in_a_text(spark):
+    rows = []
+    for i in range(400):
+        text = prose(i, 1500)[:5500]
+        if i % 2:
+            text = text[:350] + "$#@! " * 120 + text[950:]  # made-up junk
+        rows.append((i, text, 1 - i % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good int")
+    labels = docs.filter("doc_id < 300").select(F.col("doc_id").alias("_id"), F.col("good").alias("label"))
+    network = quality.fit(docs, labels)
+    assert np.mean([(network.score(text) >= 0.5) == (good == 1) for _, text, good in rows[300:]]) > 0.9
