@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayline.sources.storage import workspace
 
 BROADCAST_ROWS = 300_000
 """Most rows of a narrow table (ids, hashes, offsets) that are sent to every executor."""
+ROWS_AT_ONCE = 512
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -61,6 +64,18 @@ def shared(spark: SparkSession, value) -> Callable[[], object]:
     return unpacked
 
 
+def with_column(df: DataFrame, name: str, kind: T.DataType, values: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
+    """``df`` with a new column ``name``, which ``values`` computes for ``ROWS_AT_ONCE`` rows at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays([*part.columns, values(part)], names=[*part.schema.names, name])
+
+    return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(name, kind)]))
+
+
 def filed(docs: DataFrame) -> DataFrame:
     """``docs`` itself if its rows are read from files, else a stored copy."""
     try:

@@ -12,7 +12,9 @@ from quayline.llm import (
     quality,
     repeated_text,
     secret_scan,
+    sentence_pieces,
     simhash_dedup,
+    source_audit,
     toxicity,
     url_filter,
     vector_search,
@@ -67,6 +69,23 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of SentencePiece ids, and digests of the ids and of the text they decode to."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    decoded = sentence_pieces.decode(sentence_pieces.encode(docs).drop("text"))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are, and which terms set each source apart."""
+    return source_audit.audit(table(spark, folder, "documents"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences, with a checksum of its ids."""
     pieces = packing.pack(table(spark, folder, "documents"))
