@@ -1,4 +1,4 @@
-"""Job entry points: each takes a Spark session and the folder of raw Parquet tables.
+"""Job entry points: each takes a Spark session and the folder of raw tables, Parquet or CSV.
 
 A job reads only the tables it needs, runs one analysis or cleaning plan and returns
 the result as a lazy DataFrame. Jobs that produce stored outputs (cleaned tables,
@@ -42,7 +42,7 @@ def _cleaned(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, folder: str, table: str, name: str, df: DataFrame) -> DataFrame:
-    fp = input_fingerprint(spark, [table_path(folder, table)], {"q": name, "v": __version__})
+    fp = input_fingerprint(spark, [table_path(spark, folder, table)], {"q": name, "v": __version__})
     return read_committed(spark, commit_table(spark, df, output_root(spark), name, fp))
 
 

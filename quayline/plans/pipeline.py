@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayline import __version__
 from quayline.operators.profile import quality_profile
@@ -22,8 +23,8 @@ from quayline.plans.cleaning.lpi import clean_lpi, lpi_actions
 from quayline.plans.cleaning.ports import clean_ports, ports_actions
 from quayline.plans.cleaning.routes import clean_routes, routes_actions
 from quayline.plans.cleaning.trade import clean_trade, trade_actions
-from quayline.sources.csv import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
-from quayline.sources.storage import commit_table, input_fingerprint, read_committed
+from quayline.sources.csv import CSV_OPTIONS, read_csv_table
+from quayline.sources.storage import commit_table, input_fingerprint, publish, read_committed
 from quayline.sources.tables import read_table, table_path
 
 
@@ -45,14 +46,27 @@ DATASETS = [
 ]
 BY_TABLE = {d.table: d for d in DATASETS}
 
-def _options(fmt: str, reading: bool = False):
-    if fmt != "csv":
-        return None
-    return CSV_READ_OPTIONS if reading else CSV_WRITE_OPTIONS
+
+def _options(fmt: str):
+    return {**CSV_OPTIONS, "header": "true"} if fmt == "csv" else None
+
+
+def _read_back(spark: SparkSession, path: str, schema: StructType, out_root: str, name: str, fingerprint: str) -> DataFrame:
+    """A table as its CSV files hold it, by ``schema``. They are parsed once; the result is committed beside them."""
+    back = read_csv_table(spark, path, schema).select(*schema.fieldNames())
+    return read_committed(spark, commit_table(spark, back, out_root, f"{name}_read_back", fingerprint))
 
 
 def _fingerprint(spark: SparkSession, folder: str, tables, fmt: str) -> str:
-    return input_fingerprint(spark, [table_path(folder, t) for t in tables], {"fmt": fmt, "v": __version__})
+    return input_fingerprint(spark, [table_path(spark, folder, t) for t in tables], {"fmt": fmt, "v": __version__})
+
+
+def _raw(spark: SparkSession, folder: str, table: str, out_root: str) -> DataFrame:
+    """A raw table. CSV exports are parsed once and committed, as cleaning passes over its input several times."""
+    raw = read_table(spark, folder, table)
+    if not table_path(spark, folder, table).endswith(".csv"):
+        return raw
+    return read_committed(spark, commit_table(spark, raw, out_root, f"{table}_raw", _fingerprint(spark, folder, [table], "parquet")))
 
 
 def commit_cleaned(spark: SparkSession, folder: str, table: str, out_root: str, fmt: str = "parquet") -> DataFrame:
@@ -60,13 +74,18 @@ def commit_cleaned(spark: SparkSession, folder: str, table: str, out_root: str,
     ds = BY_TABLE[table]
 
     def cleaned() -> DataFrame:
-        return ds.clean(read_table(spark, folder, table))
+        return ds.clean(_raw(spark, folder, table, out_root))
 
-    path = commit_table(
-        spark, cleaned, out_root, ds.output, _fingerprint(spark, folder, [table], fmt), fmt, options=_options(fmt)
-    )
-    schema = cleaned().schema if fmt == "csv" else None
-    return read_committed(spark, path, fmt, schema=schema, options=_options(fmt, reading=True))
+    fp = _fingerprint(spark, folder, [table], fmt)
+    path = commit_table(spark, cleaned, out_root, ds.output, fp, fmt, options=_options(fmt))
+    if fmt == "csv":
+        return _read_back(spark, path, cleaned().schema, out_root, ds.output, fp)
+    return read_committed(spark, path, fmt)
+
+
+def publish_cleaned(spark: SparkSession, folder: str, table: str, out_root: str, fmt: str = "parquet") -> None:
+    """Give readers of the cleaned table's fixed place the version for these inputs, which must be committed."""
+    publish(spark, out_root, BY_TABLE[table].output, _fingerprint(spark, folder, [table], fmt))
 
 
 def commit_profile(spark: SparkSession, folder: str, table: str, out_root: str, fmt: str = "parquet") -> str:
@@ -75,7 +94,7 @@ def commit_profile(spark: SparkSession, folder: str, table: str, out_root: str,
 
     def profile() -> DataFrame:
         after = quality_profile(commit_cleaned(spark, folder, table, out_root, fmt), f"{ds.output}:after", "file")
-        return quality_profile(read_table(spark, folder, table), f"{ds.output}:before", "file").unionByName(after)
+        return quality_profile(_raw(spark, folder, table, out_root), f"{ds.output}:before", "file").unionByName(after)
 
     return commit_table(spark, profile, out_root, f"{ds.output}_profile", _fingerprint(spark, folder, [table], fmt))
 
@@ -86,16 +105,21 @@ def commit_log(spark: SparkSession, folder: str, table: str, out_root: str, fmt:
 
     def log() -> DataFrame:
         stored = commit_cleaned(spark, folder, table, out_root, fmt)
-        return number_steps([ds.actions(spark, read_table(spark, folder, table), stored)])
+        return number_steps([ds.actions(spark, _raw(spark, folder, table, out_root), stored)])
 
     return commit_table(spark, log, out_root, f"{ds.output}_log", _fingerprint(spark, folder, [table], fmt))
 
 
 def clean_dataset(spark: SparkSession, folder: str, table: str, out_root: str, fmt: str = "parquet") -> DataFrame:
-    """Run one cleaning job: commit the cleaned table with its profiles and its log, and return the table."""
+    """Run one cleaning job and return the cleaned table.
+
+    The table, its profiles and its log are committed; then the table takes the place of the
+    one that readers of ``<out_root>/<output>`` had until now.
+    """
     stored = commit_cleaned(spark, folder, table, out_root, fmt)
     commit_profile(spark, folder, table, out_root, fmt)
     commit_log(spark, folder, table, out_root, fmt)
+    publish_cleaned(spark, folder, table, out_root, fmt)
     return stored
 
 
@@ -136,7 +160,7 @@ class CleaningRun:
 
 def clean_all_datasets(spark: SparkSession, folder: str, out_root: str, fmt: str = "parquet") -> CleaningRun:
     """Run the five cleaning jobs, then the quality report and the audit log, restartably."""
-    raw = {d.table: read_table(spark, folder, d.table) for d in DATASETS}
+    raw = {d.table: _raw(spark, folder, d.table, out_root) for d in DATASETS}
     stored = {d.output: clean_dataset(spark, folder, d.table, out_root, fmt) for d in DATASETS}
     fp = _fingerprint(spark, folder, [d.table for d in DATASETS], fmt)
 
@@ -147,6 +171,7 @@ def clean_all_datasets(spark: SparkSession, folder: str, out_root: str, fmt: str
         )
 
     log_path = commit_table(spark, log, out_root, "etl_log", fp, fmt, options=_options(fmt))
+    publish(spark, out_root, "etl_log", fp)
 
     def summary() -> DataFrame:
         rows = [
@@ -163,12 +188,9 @@ def clean_all_datasets(spark: SparkSession, folder: str, out_root: str, fmt: str
         return out.coalesce(1)
 
     summary_path = commit_table(spark, summary, out_root, "run_summary", fp)
-    log_schema = None
-    if fmt == "csv":
-        log_schema = "step BIGINT, dataset STRING, action STRING, detail STRING, n_affected BIGINT, lignes_avant BIGINT, lignes_apres BIGINT, timestamp STRING"
     return CleaningRun(
         summary=read_committed(spark, summary_path),
         cleaned=stored,
         quality_report=commit_quality_report(spark, folder, out_root, fmt),
-        audit_log=read_committed(spark, log_path, fmt, schema=log_schema, options=_options(fmt, reading=True)),
+        audit_log=_read_back(spark, log_path, log().schema, out_root, "etl_log", fp) if fmt == "csv" else read_committed(spark, log_path),
     )

@@ -1,36 +1,23 @@
 """Raw CSV exports in, typed tables with file order out; CSV tables out.
 
 A raw export is read entirely as text, its headers are normalised, missing-value tokens
-become NULL and each declared column is cast by name. File order is kept in ``_ord``:
-every row's position is its split's offset (the rows of all earlier splits, in file
-and byte order) plus its rank inside the split, so positions are exact across any
-number of files and splits without moving the rows.
+become NULL and each declared column is cast by name. File order is kept in ``_ord``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from quayline.functions import NUMBER_PATTERN
 from quayline.schemas import ORD, RAW_SCHEMAS
+from quayline.sources.csv_records import csv_records
 
 # Field values read as missing, as pandas and common exports write them.
 NULL_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A"]
 
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
-
-CSV_WRITE_OPTIONS = {
-    "header": "true",
+CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -72,54 +59,40 @@ def typed(c: Column, kind) -> Column:
     return c.try_cast(kind)
 
 
-def with_file_order(df: DataFrame, name: str = ORD) -> DataFrame:
-    """Adds ``name``: the row's 0-based position in file order (files by path, then bytes).
-
-    Rows of one split are contiguous in one task, so ``monotonically_increasing_id`` minus
-    its smallest value in the split is the rank inside the split. Split offsets come from
-    a small per-split count table, one row per split, which adaptive execution broadcasts
-    when its measured size allows and joins by shuffle otherwise.
-    """
-    tagged = df.select(
-        "*",
-        F.col("_metadata.file_path").alias("__file"),
-        F.col("_metadata.file_block_start").alias("__block"),
-        F.monotonically_increasing_id().alias("__mid"),
-    )
-    splits = tagged.groupBy("__file", "__block").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__mid0"))
-    before = Window.orderBy("__file", "__block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("__file", "__block", "__mid0", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    return (
-        tagged.join(offsets, on=["__file", "__block"], how="inner")
-        .withColumn(name, (F.col("__off") + F.col("__mid") - F.col("__mid0")).cast("bigint"))
-        .drop("__file", "__block", "__mid", "__mid0", "__off")
-    )
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Normalised column names of the CSV files under ``path``; repeated names are an error."""
+    first = spark.read.options(**CSV_OPTIONS, multiLine=True, header=False).csv(path).first()
+    names = [normalize_header((name or "").lstrip("\ufeff")) for name in first or []]
+    repeated = {name for name in names if names.count(name) > 1}
+    if repeated:
+        raise ValueError(f"more than one column of {path} is named {', '.join(sorted(repeated))}")
+    return names
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType, tokens=NULL_TOKENS) -> DataFrame:
     """Read CSV files under ``path`` into ``schema`` (matched by normalised header) plus ``_ord``.
 
-    Columns of the schema missing from the file come out NULL; extra file columns are
-    kept as text after the declared ones.
+    ``_ord`` is the row's place in file order, from 0, unless the files have such a column.
+    Quoted fields may hold line breaks. Columns of the schema missing from the files come out
+    NULL; extra file columns are kept as text after the declared ones. All files must have the
+    same header.
     """
-    reader = spark.read.format("csv")
-    for k, v in CSV_READ_OPTIONS.items():
-        reader = reader.option(k, v)
-    scan = reader.load(path)
-    headers = normalize_headers(scan).columns
-    ordered = with_file_order(scan, "__position")
-    text = ordered.select(
-        F.col("__position"),
-        *[null_tokens(F.col(f"`{raw}`"), tokens).alias(norm) for raw, norm in zip(scan.columns, headers)],
-    )
+    names = csv_header(spark, path)
+    fields = [f"f{i}" for i in range(len(names))]
+    parsed = F.from_csv("text", ", ".join(f"{f} string" for f in fields), {**CSV_OPTIONS, "multiLine": "true"})
+    rows = csv_records(spark, path).withColumn("fields", parsed)
+    header = [F.replace(F.lower(F.trim(F.col(f"fields.{f}"))), F.lit(" "), F.lit("_")) for f in fields]
+    same = F.array(*[F.coalesce(h, F.lit("")) for h in header]) == F.array(*map(F.lit, names))
+    other = F.raise_error(F.concat(F.lit("another header than in the other files: "), "file")).cast("boolean")
+    rows = rows.filter(F.when(F.col("record").isNotNull(), True).when(same, False).otherwise(other))
+    text = rows.select("record", *[null_tokens(F.col(f"fields.{f}"), tokens).alias(n) for f, n in zip(fields, names)])
+    cols = [F.col("record").alias(ORD) if ORD not in names else typed(F.col(ORD), LongType()).alias(ORD)]
     declared = [f for f in schema.fields if f.name != ORD]
-    names = {f.name for f in declared}
-    cols = []
     for f in declared:
-        c = typed(F.col(f.name), f.dataType) if f.name in headers else F.lit(None).cast(f.dataType)
+        c = typed(F.col(f.name), f.dataType) if f.name in names else F.lit(None).cast(f.dataType)
         cols.append(c.alias(f.name))
-    extra = [F.col(c) for c in headers if c not in names and c != ORD]
-    return text.select(F.col("__position").alias(ORD), *cols, *extra)
+    extra = [F.col(c) for c in names if c not in schema.fieldNames() and c != ORD]
+    return text.select(*cols, *extra)
 
 
 def read_raw_csv(spark: SparkSession, path: str, dataset: str) -> DataFrame:
@@ -130,7 +103,4 @@ def read_raw_csv(spark: SparkSession, path: str, dataset: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", drop_order: bool = True) -> None:
     """Write a table as CSV with a header; the row-position column is left out by default."""
     out = df.drop(ORD) if drop_order else df
-    writer = out.write.mode(mode).format("csv")
-    for k, v in CSV_WRITE_OPTIONS.items():
-        writer = writer.option(k, v)
-    writer.save(path)
+    out.write.mode(mode).options(**CSV_OPTIONS, header=True).csv(path)

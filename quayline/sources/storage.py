@@ -4,8 +4,13 @@ Jobs write each output table once per *input fingerprint*: the table goes to a f
 staging folder, and is renamed into ``<root>/<name>/<fingerprint>`` only when Spark
 has committed every file. A stopped run leaves at most an unused staging folder; a
 rerun with the same inputs finds the committed version and writes nothing; new inputs
-give a new fingerprint, whose version replaces the old one for readers. Nothing that
-an earlier run wrote is deleted.
+give a new fingerprint.
+
+``<root>/<name>`` is also the fixed place of the table for readers who don't know its
+inputs: publishing a version adds an empty file to the folder ``_published`` there, named
+by its number and fingerprint, and the highest number is the current version. A file
+appears at once or not at all, so readers go from one complete version to the next.
+Nothing that an earlier run wrote is deleted.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "quayline.workspace"
 SUCCESS = "_SUCCESS"
+PUBLISHED = "_published"
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -121,3 +127,30 @@ def read_committed(spark: SparkSession, path: str, fmt: str = "parquet", schema=
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load(path)
+
+
+def published_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Folders of the versions published for table ``name``, the current one last."""
+    fs, p = _jvm_path(spark, f"{root.rstrip('/')}/{name}/{PUBLISHED}")
+    names = sorted(status.getPath().getName() for status in fs.listStatus(p)) if fs.exists(p) else []
+    return [committed_path(root, name, marker.split("-", 1)[1]) for marker in names]
+
+
+def publish(spark: SparkSession, root: str, name: str, fingerprint: str) -> None:
+    """Make a committed version the current one; nothing happens if it is already."""
+    path = committed_path(root, name, fingerprint)
+    if not is_committed(spark, path):
+        raise ValueError(f"{path} is no complete table")
+    earlier = published_versions(spark, root, name)
+    if earlier and earlier[-1] == path:
+        return
+    fs, marker = _jvm_path(spark, f"{root.rstrip('/')}/{name}/{PUBLISHED}/{len(earlier) + 1:08d}-{fingerprint}")
+    fs.create(marker, False).close()
+
+
+def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parquet", schema=None, options=None) -> DataFrame:
+    """The current version of table ``name``. It stays readable while later versions replace it."""
+    versions = published_versions(spark, root, name)
+    if not versions:
+        raise ValueError(f"nothing is published as {name} under {root}")
+    return read_committed(spark, versions[-1], fmt, schema, options)

@@ -1,4 +1,4 @@
-"""Reading the raw datasets from a folder of Parquet tables."""
+"""Reading the raw datasets from a folder of Parquet tables or CSV exports."""
 
 from __future__ import annotations
 
@@ -8,11 +8,16 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from quayline.functions import nan_to_null
 from quayline.schemas import RAW_SCHEMAS
-from quayline.sources.csv import normalize_headers
+from quayline.sources.csv import normalize_headers, read_raw_csv
+from quayline.sources.storage import exists
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where ``folder`` has dataset ``name``: ``<name>.parquet`` or else, if there is one, ``<name>.csv``."""
+    base = f"{folder.rstrip('/')}/{name}"
+    if not exists(spark, f"{base}.parquet") and exists(spark, f"{base}.csv"):
+        return f"{base}.csv"
+    return f"{base}.parquet"
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -36,8 +41,11 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read raw dataset ``name`` (e.g. ``"port_index"``) stored as ``<folder>/<name>.parquet``."""
-    return conform(spark.read.parquet(table_path(folder, name)), name)
+    """Read raw dataset ``name`` (e.g. ``"port_index"``), stored in ``folder`` as Parquet or CSV, a file or a folder of files."""
+    path = table_path(spark, folder, name)
+    if path.endswith(".csv"):
+        return conform(read_raw_csv(spark, path, name), name)
+    return conform(spark.read.parquet(path), name)
 
 
 def read_tables(spark: SparkSession, folder: str, names=None) -> dict[str, DataFrame]:
