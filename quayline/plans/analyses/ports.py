@@ -13,6 +13,7 @@ from quayline.functions import indicator, remove_text, to_number
 from quayline.operators.matrix import zero_filled_counts
 from quayline.operators.ranking import ordered_domain, top_k
 from quayline.operators.rows import scalar
+from quayline.operators.sphere import nearest_with_minimum
 from quayline.operators.stats import pearson_test
 from quayline.plans.cleaning.ports import bad_coordinates, clean_ports, risk_score
 
@@ -150,3 +151,18 @@ def merge_port_spellings(cleaned_ports: DataFrame) -> DataFrame:
         F.min("_ord").over(port).alias("kept_ord"),
         F.count(F.lit(1)).over(port).alias("n_listings"),
     )
+
+
+def congested_port_diversions(cleaned_ports: DataFrame, threshold: float = 0.6) -> DataFrame:
+    """For every congested listing, the nearest one that is not congested and at least as deep, in any country.
+
+    Listings without possible coordinates are left out; a congested one that no other can replace has nulls.
+    """
+    ports = cleaned_ports.dropna(subset=["latitude", "longitude"]).filter(~bad_coordinates())
+    ports = ports.withColumnsRenamed({"_ord": "key", "max_depth": "value"})
+    full = ports.filter(F.col("congestion_index") > threshold)
+    found = nearest_with_minimum(full, ports.filter(F.col("congestion_index") <= threshold))
+    names = ports.select(F.col("key").alias("found"), F.col("port_name").alias("alt_port_name"))
+    return full.join(found.join(names, "found"), "key", "left").select(
+        F.col("key").alias("_ord"), "port_name", F.col("found").alias("alt_ord"), "alt_port_name", "distance_km"
+    )

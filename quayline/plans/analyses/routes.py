@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.operators.matrix import zero_filled_counts
+from quayline.operators.paths import shortest_from_any
 from quayline.operators.ranking import top_k_per_group
 
 HIGH = "High"
 RISK_LEVELS = ["Low", "Medium", HIGH]
+CONGESTED = 0.6  # a port above this congestion index takes no more ships
 BAND_KM, LAST_BAND = 100, 50
 
 
@@ -211,3 +213,28 @@ def predict_route_risk(cleaned_routes: DataFrame, held_out: Column | None = None
     )
     same_cell = F.col("country_iso").eqNullSafe(F.col("_country")) & F.col("band").eqNullSafe(F.col("_band"))
     return routes.filter(~F.col("rated")).join(cells, same_cell).select("_ord", "risk_level", "predicted_level")
+
+
+def reroute_from_open_ports(cleaned_routes: DataFrame, cleaned_ports: DataFrame) -> DataFrame:
+    """For every city, the shortest road from any port that is not congested, through other cities and ports if need be.
+
+    A port is closed if any listing of its name is congested; roads through it stay open.
+    Routes without a port, city or distance are left out.
+    """
+    roads = cleaned_routes.select("start_port", "destination_city", "distance_km").dropna()
+    closed = cleaned_ports.filter(F.col("congestion_index") > CONGESTED).select(F.col("port_name").alias("start_port")).distinct()
+    open_roads = roads.join(closed, "start_port", "left_anti")
+    direct = open_roads.groupBy("destination_city").agg(F.min("distance_km").alias("direct_km"))
+
+    # A port and a city of one name are different places.
+    port, city = F.concat(F.lit("port "), "start_port"), F.concat(F.lit("city "), "destination_city")
+    edges = roads.select(port.alias("a"), city.alias("b"), F.col("distance_km").alias("length"))
+    paths = shortest_from_any(edges, open_roads.select(port.alias("node")).distinct())
+    chains = paths.filter(F.startswith("node", F.lit("city "))).select(
+        F.substring("node", 6, 1 << 30).alias("destination_city"),
+        F.substring("start", 6, 1 << 30).alias("start_port"),
+        F.col("length").alias("chain_km"),
+    )
+    cities = roads.select("destination_city").distinct()
+    found = cities.join(direct, "destination_city", "left").join(chains, "destination_city", "left")
+    return found.select("destination_city", "start_port", "direct_km", "chain_km")

@@ -280,6 +280,14 @@ def port_alternatives_by_risk(spark: SparkSession, folder: str) -> DataFrame:
     return routes_a.port_alternatives_by_risk(_cleaned(spark, folder, "route_legs"), _cleaned(spark, folder, "port_index"))
 
 
+def reroute_from_open_ports(spark: SparkSession, folder: str) -> DataFrame:
+    return routes_a.reroute_from_open_ports(_cleaned(spark, folder, "route_legs"), _cleaned(spark, folder, "port_index"))
+
+
+def congested_port_diversions(spark: SparkSession, folder: str) -> DataFrame:
+    return ports_a.congested_port_diversions(_cleaned(spark, folder, "port_index"))
+
+
 def predict_route_risk(spark: SparkSession, folder: str) -> DataFrame:
     return routes_a.predict_route_risk(_cleaned(spark, folder, "route_legs"))
 

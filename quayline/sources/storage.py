@@ -154,3 +154,10 @@ def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parque
     if not versions:
         raise ValueError(f"nothing is published as {name} under {root}")
     return read_committed(spark, versions[-1], fmt, schema, options)
+
+
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared workspace and read back: computed once, and safe from lost executors."""
+    path = f"{workspace(df.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
