@@ -27,7 +27,7 @@ ALLOWED = [
     r"^[A-Za-z]+$",
     r"^[0-9+/_=-]+$",
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    r"^[a-z0-9]{1,12}([/_-][a-z0-9]{1,12})+/?$",
+    r"^[a-z0-9]{1,12}([/_-][a-z0-9]{1,12})++/?$",  # possessive, as each repetition would take stack otherwise
 ]
 """Strings that are no secrets: plain words, numbers, UUIDs, slugs and paths of short words."""
 PLACEHOLDER = (
@@ -113,42 +113,44 @@ def find_spans(text: Column, pattern: str, kind: int, accept=None) -> Column:
 def peak_entropy(value: Column, kind: CharacterClass) -> Column:
     """Largest Shannon entropy, in bits a character, of any window of ``kind.window`` characters of ``value``.
 
-    The state holds a count for each character and the sum of n log2 n over the counts; a
-    step changes both only for the characters that enter and leave.
+    The state holds the sum of n log2 n over the counts n of the window's characters. A step
+    counts only the characters that enter and leave, among those that stay.
     """
     size = kind.window
-    terms = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(size + 2)])
-    codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(kind.alphabet), c))
-    zero = F.struct(
-        F.array_repeat(F.lit(0), len(kind.alphabet)).alias("counts"),
-        F.lit(0.0).alias("sum"),
-        F.lit(0.0).alias("peak"),
-    )
+    terms = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(size + 1)])
 
-    def moved(state: Column, code: Column, by: int) -> Column:
-        n = F.element_at(state["counts"], code)
-        return F.struct(
-            F.transform(state["counts"], lambda c, i: F.when(i + 1 == code, c + by).otherwise(c)).alias("counts"),
-            (state["sum"] + F.element_at(terms, n + 1 + by) - F.element_at(terms, n + 1)).alias("sum"),
-            state["peak"].alias("peak"),
-        )
+    def growth(stay: Column, char: Column) -> Column:
+        """What one more ``char`` adds to the sum."""
+        n = F.size(F.filter(stay, lambda c: c == char))
+        return F.element_at(terms, n + 2) - F.element_at(terms, n + 1)
 
     def peak(chars: Column) -> Column:
         def step(state: Column, i: Column) -> Column:
-            entered = moved(state, F.element_at(chars, i), 1)
-            full = F.when(i > size, moved(entered, F.element_at(chars, F.greatest(i - size, F.lit(1))), -1)).otherwise(
-                entered
-            )
-            bits = F.lit(math.log2(size)) - full["sum"] / size
-            return F.struct(
-                full["counts"].alias("counts"),
-                full["sum"].alias("sum"),
-                F.when(i >= size, F.greatest(state["peak"], bits)).otherwise(state["peak"]).alias("peak"),
+            stay = F.slice(chars, F.greatest(i - size + 1, F.lit(1)), F.least(i - 1, F.lit(size - 1)))
+
+            def moved(stay: Column) -> Column:
+                left = F.when(i > size, growth(stay, F.get(chars, i - size - 1))).otherwise(0.0)
+                return state["sum"] + growth(stay, F.get(chars, i - 1)) - left
+
+            # One-element transforms bind a value to a name, so that it is computed once.
+            total = F.element_at(F.transform(F.array(stay), moved), 1)
+            return F.element_at(
+                F.transform(
+                    F.array(total),
+                    lambda t: F.struct(
+                        t.alias("sum"),
+                        F.when(i >= size, F.greatest(state["peak"], F.lit(math.log2(size)) - t / size))
+                        .otherwise(state["peak"])
+                        .alias("peak"),
+                    ),
+                ),
+                1,
             )
 
-        return F.aggregate(F.sequence(F.lit(1), F.size(chars)), zero, step, lambda state: state["peak"])
+        start = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("peak"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(chars)), start, step, lambda state: state["peak"])
 
-    return F.element_at(F.transform(F.array(codes), peak), 1)
+    return F.element_at(F.transform(F.array(F.split(value, "")), peak), 1)
 
 
 def _looks_random(kind: CharacterClass):

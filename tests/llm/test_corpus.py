@@ -162,6 +162,26 @@ def test_allowed_parts_do_not_hide_a_secret_beside_them(spark):
     assert [r.n for r in spans] == [1, 1, 0, 0, 0, 1]
 
 
+def test_very_long_strings_are_scanned(spark):
+    # Made-up text: a slug of a megabyte, and a random string of 50,000 characters.
+    slug, noise = "ab1-" * 250_000 + "x", "".join(random.Random(2).choices(string.ascii_letters + string.digits, k=50_000))
+    docs = spark.createDataFrame([(slug,), (noise,)], "text string")
+    assert [r.text for r in secret_scan.redact(docs).collect()] == [slug, "[SECRET]"]
+
+
+def test_peak_entropy_equals_a_count_of_every_window(spark):
+    rng = random.Random(3)
+    kind = secret_scan.CLASSES[2]
+    texts = ["".join(rng.choices("abc123xyz"[: rng.randint(1, 9)], k=rng.randint(16, 60))) for _ in range(60)]
+
+    def bits(window):
+        return -sum(n / len(window) * np.log2(n / len(window)) for n in Counter(window).values())
+
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(secret_scan.peak_entropy(F.col("t"), kind).alias("e"))
+    want = [max(bits(t[i : i + kind.window]) for i in range(len(t) - kind.window + 1)) for t in texts]
+    assert np.allclose([r.e for r in found.collect()], want)
+
+
 def test_token_ids_equal_the_library_and_decode_to_the_text(docs, no_docs):
     import tiktoken
 
@@ -292,3 +312,16 @@ def test_quality_is_learned_from_junk_anywhere_in_a_text(spark):
     labels = docs.filter("doc_id < 300").select(F.col("doc_id").alias("_id"), F.col("good").alias("label"))
     network = quality.fit(docs, labels)
     assert np.mean([(network.score(text) >= 0.5) == (good == 1) for _, text, good in rows[300:]]) > 0.9
+
+
+def test_toxicity_is_the_same_whether_models_are_whole_or_in_parts(spark, monkeypatch):
+    # Made-up words stand for toxic ones.
+    rows = [(i, prose(i, 60) + (" vexatious grudgel" if i % 2 else ""), i % 2) for i in range(120)] + [(900, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels = docs.filter("doc_id < 90").select(F.col("doc_id").alias("_id"), F.col("toxic").alias("label"))
+    whole = toxicity.fit(docs, labels)
+    monkeypatch.setattr(toxicity, "PART_GRAMS", 700)
+    parts = toxicity.fit(docs, labels)
+    assert whole.parts == 1 and parts.parts > 2
+    found = [{r.doc_id: r.score for r in toxicity.score(docs, m).collect()} for m in (whole, parts)]
+    assert found[0].keys() == found[1].keys() and all(np.isclose(found[0][i], found[1][i], atol=1e-5) for i in found[0])
