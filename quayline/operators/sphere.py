@@ -9,6 +9,9 @@ nearest such corner is left out. A few cells a level remain, however far the mat
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,3 +72,56 @@ def nearest_with_minimum(searches: DataFrame, points: DataFrame, lat: str = "lat
     pairs = left.join(points, "cell").filter("has >= value").withColumn("distance_km", km)
     best = F.min(F.struct(F.round("distance_km", 6), "found", "distance_km")).alias("best")
     return pairs.groupBy("key").agg(best).select("key", "best.found", "best.distance_km")
+
+
+def around(points: DataFrame, radius_km: float, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """For every place, what lies within ``radius_km`` and the nearest usable point beyond it.
+
+    ``points`` has a unique ``key``, ``amount``, ``usable`` and coordinates in degrees, none
+    of them null but ``amount``. Returns one row per distinct place: its coordinates, n_within and
+    amount_within (itself included, null amounts as 0), and found (a point's key) with
+    distance_km, both null if nothing usable lies beyond. Ties, to a millimetre, go to the lowest key.
+
+    Cells that lie within the radius as a whole count at once by their sums, so the work for
+    a place follows the length of the circle around it, not the number of points inside.
+    """
+    usable = F.min(F.when(F.col("usable"), F.col("key"))).alias("found")
+    places = points.groupBy(lat, lon).agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"), usable, F.min("key").alias("place"))
+    places = kept(_placed(places, lat, lon), "places")
+    cells = F.array(*[F.struct(F.lit(n).alias("level"), _cell(n).alias("below"), _cell(n - 1).alias("cell")) for n in range(1, LEVELS + 1)])
+    box = [f(a).alias(f"{name}_{a}") for a in AXES for name, f in (("low", F.min), ("high", F.max))]
+    tree = places.select("*", F.inline(cells)).groupBy("level", "below", "cell")
+    tree = kept(tree.agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"), F.count("found").alias("n_usable"), *box), "cells")
+
+    near = F.sqrt(_squared(*[F.greatest(F.col(f"low_{a}") - F.col(f"at_{a}"), F.col(f"at_{a}") - F.col(f"high_{a}"), F.lit(0.0)) for a in AXES]))
+    far = F.sqrt(_squared(*[F.greatest(F.abs(F.col(f"low_{a}") - F.col(f"at_{a}")), F.abs(F.col(f"high_{a}") - F.col(f"at_{a}"))) for a in AXES]))
+    edge = 2 * math.sin(min(radius_km / EARTH_KM, math.pi) / 2)
+    within, beyond = F.col("far") < edge - SLACK, F.col("near") > edge + SLACK
+    own = [F.col("place"), *[F.col(f"at_{a}") for a in AXES]]
+    left = places.select("place", *[F.col(a).alias(f"at_{a}") for a in AXES], F.lit(0).cast("long").alias("cell"))
+    sums = [F.sum("n").alias("n"), F.sum("amount").alias("amount")]
+    counted = []
+    for level in range(1, LEVELS + 1):
+        children = tree.filter(F.col("level") == level).drop("level")
+        if level <= 2:  # at most 64 and 4,096 cells
+            children = F.broadcast(children)
+        seen = left.join(children, "cell").withColumns({"near": near, "far": far})
+        enough = F.min(F.when(beyond & (F.col("n_usable") > 0), F.col("far"))).over(Window.partitionBy("place"))
+        hopeless = beyond & ((F.col("n_usable") == 0) | (F.col("near") > F.col("enough") + SLACK))
+        seen = kept(seen.withColumn("enough", enough).filter(~F.coalesce(hopeless, F.lit(False))), "cells-around")
+        counted.append(seen.filter(within).groupBy("place").agg(*sums))
+        left = seen.filter(~within).select(*own, F.col("below").alias("cell"))
+
+    last = places.select(_cell(LEVELS).alias("cell"), "n", "amount", "found", *AXES)
+    half = F.sqrt(_squared(*[F.col(a) - F.col(f"at_{a}") for a in AXES])) / 2
+    km = 2 * EARTH_KM * F.asin(F.least(half, F.lit(1.0)))
+    pairs = kept(left.join(last, "cell").select("place", "n", "amount", "found", km.alias("distance_km")), "pairs-around")
+    counted.append(pairs.filter(F.col("distance_km") <= radius_km).groupBy("place").agg(*sums))
+    totals = reduce(DataFrame.union, counted).groupBy("place").agg(
+        F.sum("n").alias("n_within"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount_within")
+    )
+    open_ones = pairs.filter((F.col("distance_km") > radius_km) & F.col("found").isNotNull())
+    nearest = open_ones.groupBy("place").agg(F.min(F.struct(F.round("distance_km", 6), "found", "distance_km")).alias("best"))
+    return places.select(lat, lon, "place").join(totals, "place").join(nearest, "place", "left").select(
+        lat, lon, "n_within", "amount_within", "best.found", "best.distance_km"
+    )

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayline.operators.asof import first_from
 from quayline.operators.rows import keep_first
 from quayline.plans.cleaning.canal import NORMAL, with_dates
 
@@ -22,23 +23,21 @@ BLOCKAGE = "Ever Given Blockage"
 HOUTHI = "Houthi Crisis"
 
 
-def traffic_events(suez: DataFrame, events=EVENTS) -> DataFrame:
-    """Per waterway and event: the total of the first row in file order dated on or after the event.
+def events_everywhere(suez: DataFrame, events=EVENTS) -> DataFrame:
+    """The events once for every waterway with a dated row, as a table for ``traffic_events``."""
+    rows = [F.struct(F.lit(day).alias("event_date"), F.lit(name).alias("event")) for day, name in events]
+    return with_dates(suez).select("waterway").distinct().select("waterway", F.inline(F.array(*rows)))
 
-    One aggregate per waterway with a conditional ``min_by`` per event, so no join
-    between months and events is needed.
+
+def traffic_events(suez: DataFrame, events: DataFrame | None = None) -> DataFrame:
+    """Per event: its waterway's total in the first row in file order dated on or after the event.
+
+    ``events`` has waterway, event_date and event, in any number.
     """
-    dated = with_dates(suez)
-    aggs = []
-    for i, (day, _) in enumerate(events):
-        after = F.when(F.col("date") >= F.lit(day).cast("timestamp_ntz"), F.col("_ord"))
-        aggs.append(F.min_by("total_transits", after).alias(f"__e{i}"))
-    per = dated.groupBy("waterway").agg(*aggs)
-    rows = [
-        F.struct(F.lit(day).alias("event_date"), F.lit(name).alias("event"), F.col(f"__e{i}").alias("total_transits"))
-        for i, (day, name) in enumerate(events)
-    ]
-    return per.select("waterway", F.inline(F.array(*rows)))
+    events = events_everywhere(suez) if events is None else events
+    timed = events.select("waterway", "event_date", "event", F.col("event_date").cast("timestamp_ntz").alias("date"))
+    found = first_from(timed, with_dates(suez), ["waterway"], "date", ["total_transits"])
+    return found.select("waterway", "event_date", "event", "total_transits")
 
 
 def traffic_by_event(suez: DataFrame) -> DataFrame:
@@ -172,3 +171,40 @@ def canal_disruption_episodes(cleaned: DataFrame) -> DataFrame:
     )
     first_day = [F.to_date(F.concat(c, F.lit("-01"))) for c in (F.col("recovery_month"), F.col("end_month"))]
     return episodes.drop("episode").withColumn("months_to_recover", F.months_between(*first_day).cast("bigint"))
+
+
+def waterway_diversion_gains(cleaned: DataFrame, events: DataFrame) -> DataFrame:
+    """For every event, how its waterway's mean traffic changed, and which other waterway gained most.
+
+    ``events`` has waterway, start_month and end_month (``yyyy-MM``), in any number. A change
+    is the mean of the months of the event less that of the 12 months before; months without
+    a total are skipped. Of repeated months the first in file order counts.
+
+    Changes are computed once per distinct period, of which a calendar has few, and each
+    period keeps its two best waterways: one of them is not the event's own.
+    """
+    months = keep_first(cleaned, ["waterway", "year_month"]).select("waterway", "year_month", "total_transits")
+    start, end = (F.to_date(F.concat(c, F.lit("-01"))) for c in ("start_month", "end_month"))
+    period = ["start_month", "end_month"]
+    calendar = events.select(*period).distinct().select(
+        *period, F.explode(F.sequence(F.add_months(start, -12), end, F.expr("interval 1 month"))).alias("month")
+    )
+    calendar = calendar.select(*period, F.date_format("month", "yyyy-MM").alias("year_month"))
+    during = F.col("year_month") >= F.col("start_month")
+    total = F.col("total_transits")
+    change = F.avg(F.when(during, total)) - F.avg(F.when(~during, total))
+    changes = months.join(calendar, "year_month").groupBy(*period, "waterway").agg(change.alias("change"))
+
+    best_first = Window.partitionBy(*period).orderBy(F.col("change").desc(), "waterway")
+    gains = changes.filter("change > 0").withColumn("place", F.row_number().over(best_first)).filter("place <= 2")
+    gains = gains.groupBy(*period).agg(F.sort_array(F.collect_list(F.struct("place", "waterway", "change"))).alias("gains"))
+    other = F.get(F.filter("gains", lambda g: g["waterway"] != F.col("waterway")), F.lit(0))
+    return (
+        events.select("waterway", *period)
+        .join(changes, ["waterway", *period], "left")
+        .join(gains, period, "left")
+        .select(
+            "waterway", *period, F.col("change").alias("own_change"),
+            other["waterway"].alias("gain_waterway"), other["change"].alias("gain"),
+        )
+    )

@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayline.plans.cleaning import lpi, ports, routes, trade
+from quayline.schemas import ORD
+
 REFERENCES = [
     ("route_legs", "start_port", "port_index", "port_name"),
     ("port_index", "iso3", "country_scores", "iso3"),
@@ -53,3 +56,41 @@ def trade_mirror_gaps(cleaned_trade: DataFrame) -> DataFrame:
     gap = F.col("export_usd") - F.col("import_usd")
     larger = F.when(gap.isNotNull(), F.greatest("export_usd", "import_usd"))
     return flows.withColumns({"gap_usd": gap, "gap_pct": F.try_divide(F.abs(gap), larger) * 100})
+
+
+def stale_cleaned_values(tables: dict[str, DataFrame]) -> DataFrame:
+    """Raw values of the rows that cleaning keeps which the last submission of the same key revised.
+
+    One row per kept row and column that differ; null equals only null, and text is compared exactly.
+    """
+    submitted = [
+        ("LPI", tables["country_scores"], lpi.KEYS),
+        ("WPI", tables["port_index"], ports.KEYS),
+        ("Trade", trade.trade_filters(tables["trade_flows"]), trade.FLOW_KEY),
+        ("Routes", routes.distance_filter(tables["route_legs"]), routes.KEYS),
+    ]
+    return reduce(DataFrame.union, [_revisions(rows, keys).select(F.lit(name).alias("dataset"), "*") for name, rows, keys in submitted])
+
+
+def _revisions(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Columns in which the first and the last row of a key differ, with both values as text."""
+    columns = [c for c in rows.columns if c != ORD]
+    row = F.struct(ORD, *columns)
+    ends = rows.groupBy(*[F.col(k).alias(f"key_{k}") for k in keys]).agg(
+        F.min_by(row, ORD).alias("kept"), F.max_by(row, ORD).alias("later")
+    )
+    values = [
+        F.when(
+            ~F.col("kept")[c].eqNullSafe(F.col("later")[c]),
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col("kept")[c].cast("string").alias("kept_value"),
+                F.col("later")[c].cast("string").alias("later_value"),
+            ),
+        )
+        for c in columns
+    ]
+    revised = ends.filter(F.col("later")[ORD] > F.col("kept")[ORD])
+    return revised.select(
+        F.col("kept")[ORD].alias(ORD), F.col("later")[ORD].alias("later_ord"), F.inline(F.array_compact(F.array(*values)))
+    )

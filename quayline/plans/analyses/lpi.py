@@ -9,6 +9,7 @@ from quayline.functions import indicator, to_number
 from quayline.operators.histogram import histogram
 from quayline.operators.ranking import top_k
 from quayline.operators.rows import scalar
+from quayline.operators.selection import exact_median
 from quayline.operators.stats import correlation_matrix, pearson_test, pooled_t_test
 from quayline.schemas import DIMENSION_COLUMNS, SCORE_COLUMNS
 
@@ -73,7 +74,7 @@ def score_range_check(lpi: DataFrame, columns=SCORE_COLUMNS, lo: float = 1.0, hi
 
 def score_groups(lpi: DataFrame):
     """The exact median score and a column labelling rows ``high`` (>= median) or ``low``."""
-    med = scalar(lpi, F.median("lpi_score"))
+    med = F.lit(exact_median(lpi, "lpi_score")).cast("double")
     s = F.col("lpi_score")
     grp = F.when(s >= med, F.lit("high")).when(s < med, F.lit("low"))
     return med, grp

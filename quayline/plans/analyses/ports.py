@@ -13,7 +13,7 @@ from quayline.functions import indicator, remove_text, to_number
 from quayline.operators.matrix import zero_filled_counts
 from quayline.operators.ranking import ordered_domain, top_k
 from quayline.operators.rows import scalar
-from quayline.operators.sphere import nearest_with_minimum
+from quayline.operators.sphere import around, nearest_with_minimum
 from quayline.operators.stats import pearson_test
 from quayline.plans.cleaning.ports import bad_coordinates, clean_ports, risk_score
 
@@ -166,3 +166,20 @@ def congested_port_diversions(cleaned_ports: DataFrame, threshold: float = 0.6)
     return full.join(found.join(names, "found"), "key", "left").select(
         F.col("key").alias("_ord"), "port_name", F.col("found").alias("alt_ord"), "alt_port_name", "distance_km"
     )
+
+
+def regional_port_closures(cleaned_ports: DataFrame, radius_km: float = 100.0, threshold: float = 0.6) -> DataFrame:
+    """For every listing, what an event that closes all ports around it takes out, and where ships can go instead.
+
+    The event closes every listing within ``radius_km``. Ships divert to the nearest one beyond
+    whose congestion is known and at most ``threshold``. Listings without possible coordinates are left out.
+    """
+    ports = cleaned_ports.dropna(subset=["latitude", "longitude"]).filter(~bad_coordinates())
+    usable = F.coalesce(F.col("congestion_index") <= threshold, F.lit(False)).alias("usable")
+    points = ports.select(F.col("_ord").alias("key"), F.col("annual_teu_millions").alias("amount"), usable, "latitude", "longitude")
+    names = ports.select(F.col("_ord").alias("found"), F.col("port_name").alias("next_port_name"))
+    found = around(points, radius_km).join(names, "found", "left")
+    return ports.select("_ord", "port_name", "latitude", "longitude").join(found, ["latitude", "longitude"]).select(
+        "_ord", "port_name", F.col("n_within").alias("n_closed"), F.col("amount_within").alias("teu_closed_millions"),
+        F.col("found").alias("next_ord"), "next_port_name", "distance_km",
+    )

@@ -242,6 +242,12 @@ def canal_disruption_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return canal_a.canal_disruption_episodes(_cleaned(spark, folder, "waterway_transits"))
 
 
+def waterway_diversion_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic lost in every disruption episode, and the waterway that gained most meanwhile."""
+    cleaned = _cleaned(spark, folder, "waterway_transits")
+    return canal_a.waterway_diversion_gains(cleaned, canal_a.canal_disruption_episodes(cleaned))
+
+
 def waterway_calendar_check(spark: SparkSession, folder: str) -> DataFrame:
     return canal_a.waterway_calendar_check(_t(spark, folder, "waterway_transits"))
 
@@ -288,6 +294,10 @@ def congested_port_diversions(spark: SparkSession, folder: str) -> DataFrame:
     return ports_a.congested_port_diversions(_cleaned(spark, folder, "port_index"))
 
 
+def regional_port_closures(spark: SparkSession, folder: str) -> DataFrame:
+    return ports_a.regional_port_closures(_cleaned(spark, folder, "port_index"))
+
+
 def predict_route_risk(spark: SparkSession, folder: str) -> DataFrame:
     return routes_a.predict_route_risk(_cleaned(spark, folder, "route_legs"))
 
@@ -331,3 +341,8 @@ def unmatched_references(spark: SparkSession, folder: str) -> DataFrame:
 def trade_mirror_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Reported exports against what the partners report as imports."""
     return consistency.trade_mirror_gaps(_cleaned(spark, folder, "trade_flows"))
+
+
+def stale_cleaned_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Values in the cleaned tables that a later submission revised."""
+    return consistency.stale_cleaned_values(read_tables(spark, folder, consistency.TABLES))
