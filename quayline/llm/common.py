@@ -16,6 +16,8 @@ from quayline.sources.storage import workspace
 
 BROADCAST_ROWS = 300_000
 """Most rows of a narrow table (ids, hashes, offsets) that are sent to every executor."""
+BROADCAST_BYTES = 64 << 20
+"""Most bytes of such a table, written as text."""
 ROWS_AT_ONCE = 512
 
 
@@ -37,13 +39,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def join_narrow(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join with a stored table of narrow rows, sparing ``left`` its shuffle if ``right`` is small.
 
-    ``right`` is counted first; beyond ``BROADCAST_ROWS`` the join shuffles both sides.
+    ``right`` is measured first; beyond ``BROADCAST_ROWS`` or ``BROADCAST_BYTES`` Spark plans the join.
     """
-    if right.count() <= BROADCAST_ROWS:
+    if right.count() <= BROADCAST_ROWS and _bytes(right) <= BROADCAST_BYTES:
         right = F.broadcast(right)
     return left.join(right, on, how)
 
 
+def _bytes(df: DataFrame) -> int:
+    """Size of all values of columns whose values vary in length."""
+    varying = [f.name for f in df.schema if isinstance(f.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.StructType))]
+    if not varying:
+        return 0
+    return df.agg(F.sum(F.length(F.to_json(F.struct(*varying))))).first()[0] or 0
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -85,6 +95,13 @@ def filed(docs: DataFrame) -> DataFrame:
         return stored(docs, "contents")
 
 
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs``, read from files, without the rows stored at the places (_file, _row) of ``dropped``."""
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    rows = docs.select(F.struct("*").alias("_own"), *place)
+    return join_narrow(rows, dropped, ["_file", "_row"], "left_anti").select("_own.*")
+
+
 def located(docs: DataFrame) -> DataFrame:
     """``docs`` with _file and _row, where each row is stored; this tells apart rows that are equal otherwise."""
     return filed(docs).select(

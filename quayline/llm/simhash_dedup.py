@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.llm.common import join_narrow, stored
+from quayline.llm.common import filed, join_narrow, located, stored, without_rows
 from quayline.llm.components import components
 
 SEED = 42
@@ -255,7 +255,14 @@ def near_duplicates(
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without near-duplicates: of every group the document with the smallest id stays."""
-    groups = near_duplicates(docs, id_col, text_col, **options)
-    dropped = stored(groups.filter("_id != component_id").select(F.col("_id").alias("_dropped")).distinct(), "dropped")
-    return join_narrow(docs, dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+    """``docs`` without near-duplicates: of every group the document with the smallest id stays.
+
+    Exactly one row of each group stays. Rows that share an id are told apart by where they are
+    stored, and a null id loses to any other.
+    """
+    docs = filed(docs)
+    rows = located(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")))
+    row = F.struct(F.col("_id").isNull().alias("unnamed"), F.col("_id").alias("id"), "_file", "_row")
+    groups = near_duplicates(rows.select(row.alias("_place"), "_text"), "_place", "_text", **options)
+    dropped = groups.filter("_id != component_id").select("_id._file", "_id._row")
+    return without_rows(docs, stored(dropped, "dropped"))

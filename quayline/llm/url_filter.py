@@ -3,7 +3,8 @@
 Every rule names literal tokens that any matching URL must contain. Of these, the token
 that is rarest over the given URLs becomes the rule's index key. A URL's own tokens fetch
 candidate rules from the index, and only those run their regular expression, so the cost
-per URL hardly depends on the number of rules.
+per URL hardly depends on the number of rules. Rules without any token, such as those for
+hosts in other scripts, run on every URL.
 """
 
 from __future__ import annotations
@@ -101,15 +102,22 @@ def judge(pages: DataFrame, rules: DataFrame | None = None, url_col: str = "url"
     tokens = F.array_distinct(F.filter(F.split(_ascii_lower(address), TOKEN_GAP), lambda t: t != ""))
     url_tokens = pages.select(F.col(url_col).alias("_url"), address.alias("_address"), F.explode(tokens).alias("_token"))
     candidates = url_tokens.join(index_by_rarest_token(rules, url_tokens), "_token")
+    verdict = ["weight", "rule", "action"]
     best = (
         candidates.filter(F.rlike("_address", F.col("pattern")))
         .groupBy("_url")
-        .agg(F.max(F.struct("weight", "rule", "action")).alias("_best"))
+        .agg(F.max(F.struct(*verdict)).alias("_best"))
     )
+    without_token = rules.filter(F.size("tokens") == 0).agg(F.collect_list(F.struct(*verdict, "pattern"))).scalar()
+    fitting = F.filter("_without_token", lambda r: F.rlike("_address", r["pattern"]))
+    always = F.array_max(F.transform(fitting, lambda r: F.struct(*[r[c].alias(c) for c in verdict])))
     own = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    parsed = pages.select(*own, F.col(url_col).alias("_url"), host.alias("host"), path.alias("path"))
-    return parsed.join(best, "_url", "left").select(
-        *own,
+    parsed = pages.select(
+        F.struct(*own).alias("_own"), F.col(url_col).alias("_url"), host.alias("host"), path.alias("path"),
+        address.alias("_address"), without_token.alias("_without_token"),
+    )
+    return parsed.join(best, "_url", "left").withColumn("_best", F.greatest("_best", always)).select(
+        "_own.*",
         "host",
         "path",
         F.col("_best.rule").alias("rule"),

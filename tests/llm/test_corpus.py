@@ -71,6 +71,36 @@ def test_distinct_texts_keep_their_columns(docs, no_docs):
     assert exact_dedup.distinct_texts(no_docs).count() == 0
 
 
+def test_later_documents_meet_earlier_ones(spark, tmp_path):
+    def arrive(*rows, **options):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        found = exact_dedup.copies(docs, folder=str(tmp_path / "state"), **options).collect()
+        return {(r._id, r.keep_id, r.group_size, r.kept) for r in found}
+
+    weak = {"digest": lambda text: F.length(text).cast("string").cast("binary")}
+    assert arrive((1, "one"), (2, "two"), (3, "one"), **weak) == {(1, 3, 2, False), (2, 2, 1, True), (3, 3, 2, True)}
+    assert arrive((0, "one"), (9, "two"), (5, "new"), (6, None), **weak) == {
+        (0, 3, 3, False), (9, 9, 2, True), (5, 5, 1, True), (6, 6, 1, True)
+    }
+
+
+def test_many_copies_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "COPIES", 10)
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "hot").otherwise(F.col("id").cast("string")).alias("text"))
+    found = exact_dedup.copies(docs).collect()
+    assert len(found) == 300 and {(r.keep_id, r.group_size) for r in found if r._id % 3} == {(299, 200)}
+    assert all(r.kept for r in found if r._id % 3 == 0) and sum(r.kept for r in found) == 101
+
+
+def test_one_row_of_each_near_group_stays(spark, no_docs):
+    near = prose(1, 300)
+    rows = [(1, near, "a"), (2, near + " changed", "b"), (2, prose(8, 300), "clean"), (None, near, "c"), (None, prose(9, 300), "clean"), (4, prose(9, 300), "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _file string")
+    kept = simhash_dedup.one_of_each_group(docs)
+    assert kept.columns == docs.columns and sorted(r._file for r in kept.collect()) == ["a", "clean", "d"]
+    assert simhash_dedup.one_of_each_group(no_docs).count() == 0
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -122,6 +152,23 @@ def test_url_verdict(spark, url, expected):
     assert (row.host, row.path, row.rule, row.verdict) == expected
 
 
+def test_every_rule_meets_every_url(spark):
+    prefixes = {"例え/": "block", "ü/é": "allow", "org/": "allow", "a.org/x": "block", "名.org/": "block", "/": "block"}
+    hosts = ["例え", "b.例え", "ü", "a.org", "A.ORG", "名.org", "x.名.org", "com", ""]
+    urls = [f"http://{h}{p}" for h in hosts for p in ("", "/", "/é1", "/x", "/X?x")] + [None, "", "例え/", "http://a.org/x"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "_url long, url string")
+    found = url_filter.judge(pages, url_filter.rule_table(spark, prefixes, [])).collect()
+    assert sorted(r._url for r in found) == list(range(len(urls)))
+    for r in found:
+        fits = [
+            rule for rule in prefixes for host, path in [rule.split("/", 1)]
+            if (r.host == host or r.host.endswith("." + host)) and r.path.startswith("/" + path)
+        ]
+        best = max(fits, key=len, default=None)
+        assert (r.rule, r.verdict) == (best, prefixes.get(best, "allow")), r
+    assert url_filter.judge(pages.limit(0)).count() == 0
+
+
 def test_secrets_are_found_and_masked(spark):
     # Made-up credentials.
     random_key = "q7Zp2LxV9bTn4KdW8sRm3HyC6fJg"
