@@ -10,7 +10,10 @@ missing, so the cleaning shuffles run once per input version, not once per analy
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayline import __version__
 from quayline.plans.analyses import canal as canal_a
@@ -24,7 +27,7 @@ from quayline.plans.cleaning import canal, routes, trade
 from quayline.plans.pipeline import clean_all_datasets as run_all
 from quayline.plans.pipeline import clean_dataset, commit_cleaned, commit_quality_report
 from quayline.schemas import RAW_SCHEMAS
-from quayline.sources.storage import commit_table, input_fingerprint, read_committed, workspace
+from quayline.sources.storage import commit_table, input_fingerprint, publish, read_committed, read_published, workspace
 from quayline.sources.tables import read_table, read_tables, table_path
 
 
@@ -346,3 +349,38 @@ def trade_mirror_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def stale_cleaned_values(spark: SparkSession, folder: str) -> DataFrame:
     """Values in the cleaned tables that a later submission revised."""
     return consistency.stale_cleaned_values(read_tables(spark, folder, consistency.TABLES))
+
+
+REPORT = {
+    "fig1": [overview_histograms],
+    "fig2": [top_countries, dimension_correlations],
+    "fig3": [harbor_sizes, depth_by_country, congestion_volume_correlation, top_congested_ports],
+    "fig4": [traffic_events, traffic_by_event],
+    "fig5": [top_exporters, trade_by_year],
+    "fig6": [distance_vs_duration, risk_by_country],
+    "fig7": [score_depth_points, score_depth_fit, score_depth_line, timeliness_test, timeliness_histograms],
+    "fig8": [
+        dashboard_histograms, country_vs_world, critical_ports, crisis_impact, top_partners, traffic_timeline, riskiest_ports,
+    ],
+    "summary": [lpi_summary, port_summary, canal_summary, trade_summary, route_summary],
+}
+"""The jobs whose results make up each figure and the closing summary."""
+
+
+def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the numbers behind every figure and the summary, one table per job, and count their rows.
+
+    ``storage.read_published(spark, f"{output_root(spark)}/analysis", <job>)`` reads a result. New
+    inputs replace it; a run that stopped goes on where it stopped, and a repeated one writes nothing.
+    """
+    root = f"{output_root(spark)}/analysis"
+    inputs = input_fingerprint(spark, [table_path(spark, folder, t) for t in RAW_SCHEMAS], {"v": __version__})
+    written = []
+    for part, results in REPORT.items():
+        for job in results:
+            name = job.__name__
+            commit_table(spark, lambda job=job: job(spark, folder), root, name, inputs)
+            publish(spark, root, name, inputs)
+            rows = read_published(spark, root, name).agg(F.count(F.lit(1)).alias("n_rows"))
+            written.append(rows.select(F.lit(part).alias("part"), F.lit(name).alias("result"), "n_rows"))
+    return reduce(DataFrame.union, written)
