@@ -5,7 +5,8 @@ dropped; if any month's total is off from northbound + southbound by more than 5
 every total of that waterway is replaced by the sum; calendar, change, rolling and
 crisis features are added. Nothing is sorted, deduplicated or filled in.
 
-All window features share one shuffle by waterway and one sort by position.
+Statistics of whole waterways are aggregates. Features of neighbouring months share one
+window over ranges of file positions, so a long series spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayline.functions import indicator, parse_date, round_half_even
-from quayline.operators.series import rolling_mean, series_window
+from quayline.operators.series import COPY, FILL, RANGE, RANGE_WIDTH, in_ranges, rolling_mean, series_window
 from quayline.operators.stats import zscore_summary
 from quayline.plans.audit import Action, actions_frame, removal
 
@@ -41,32 +42,36 @@ def off_total(tol: int = TOLERANCE) -> Column:
 
 def repaired(dated: DataFrame, tol: int = TOLERANCE) -> DataFrame:
     """Totals after the per-waterway repair, plus ``__normal_mean`` of the repaired Normal totals."""
-    whole = series_window(SERIES).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     s = F.col("northbound") + F.col("southbound")
     normal = F.col("event_flag") == NORMAL
-    flagged = dated.withColumns(
-        {
-            "__repair": F.max(off_total(tol)).over(whole),
-            "__nm_sum": F.avg(F.when(normal, s)).over(whole),
-            "__nm_raw": F.avg(F.when(normal, F.col("total_transits"))).over(whole),
-        }
+    whole = dated.groupBy(F.col("waterway").alias("__series")).agg(
+        F.max(off_total(tol)).alias("__repair"),
+        F.avg(F.when(normal, s)).alias("__nm_sum"),
+        F.avg(F.when(normal, F.col("total_transits"))).alias("__nm_raw"),
+    )
+    return (
+        dated.join(whole, F.col("waterway").eqNullSafe(F.col("__series")))
+        .withColumns(
+            {
+                "total_transits": F.when(F.col("__repair"), s).otherwise(F.col("total_transits")),
+                "__normal_mean": F.when(F.col("__repair"), F.col("__nm_sum")).otherwise(F.col("__nm_raw")),
+            }
+        )
+        .drop("__series", "__repair", "__nm_sum", "__nm_raw")
     )
-    return flagged.withColumns(
-        {
-            "total_transits": F.when(F.col("__repair"), s).otherwise(F.col("total_transits")),
-            "__normal_mean": F.when(F.col("__repair"), F.col("__nm_sum")).otherwise(F.col("__nm_raw")),
-        }
-    ).drop("__repair", "__nm_sum", "__nm_raw")
 
 
-def clean_canal(raw: DataFrame, fmt: str = "yyyy-MM-dd", tol: int = TOLERANCE) -> DataFrame:
-    df = repaired(with_dates(raw, fmt), tol)
-    w = series_window(SERIES)
+def clean_canal(
+    raw: DataFrame, fmt: str = "yyyy-MM-dd", tol: int = TOLERANCE, width: int = RANGE_WIDTH
+) -> DataFrame:
+    """The cleaned months; ``width`` file positions of a waterway make up one task."""
     total = "total_transits"
+    df = in_ranges(repaired(with_dates(raw, fmt), tol), total, SERIES, reach=11, width=width)
+    w = series_window([*SERIES, RANGE])
     q = F.quarter("date").cast("bigint")
     df = df.withColumns(
         {
-            "__filled": F.last(F.col(total), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)),
+            "__filled": F.last(FILL, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)),
             "rolling_3m": round_half_even(rolling_mean(total, w, 3), 1),
             "rolling_12m": round_half_even(rolling_mean(total, w, 12), 1),
         }
@@ -84,7 +89,7 @@ def clean_canal(raw: DataFrame, fmt: str = "yyyy-MM-dd", tol: int = TOLERANCE) -
         }
     )
     extra = [c for c in raw.columns if c not in OUTPUT_COLUMNS]
-    return df.select(*OUTPUT_COLUMNS, *extra)
+    return df.filter(~F.col(COPY)).select(*OUTPUT_COLUMNS, *extra)
 
 
 def canal_zscore_outliers(raw: DataFrame, threshold: float = 3.0, fmt: str = "yyyy-MM-dd") -> DataFrame:

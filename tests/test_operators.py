@@ -14,7 +14,7 @@ from quayline.operators.matrix import zero_filled_counts
 from quayline.operators.profile import quality_profile
 from quayline.operators.ranking import top_k
 from quayline.operators.rows import keep_first
-from quayline.operators.series import rolling_mean, series_window, with_pct_change
+from quayline.operators.series import COPY, FILL, RANGE, in_ranges, rolling_mean, series_window, with_pct_change
 from quayline.operators.stats import correlation_matrix, pearson_test, pooled_t_test
 
 
@@ -33,6 +33,25 @@ def test_rolling_mean_skips_missing_values(spark):
     assert [r.m for r in out.collect()] == [None, 10.0, 10.0, 15.0, 25.0]
 
 
+@pytest.mark.parametrize("width", [1, 4, 50, 1000])
+def test_series_in_ranges_equals_whole_series(spark, width):
+    rng = np.random.default_rng(width)
+    keys = [None if k == 2 else f"s{k}" for k in rng.integers(0, 3, 300)]
+    values = [None if gap else float(v) for gap, v in zip(rng.random(300) < 0.6, rng.integers(0, 9, 300))]
+    values[40:140] = [None] * 100
+    df = spark.createDataFrame([(i, k, v, "x") for i, (k, v) in enumerate(zip(keys, values))], "_ord BIGINT, k STRING, v DOUBLE, more STRING")
+
+    def features(rows, fill, w):
+        filled = F.last(fill, ignorenulls=True).over(w.rowsBetween(-1_000_000, 0))
+        rows = rows.withColumns({"filled": filled, "mean": rolling_mean("v", w, 12)})
+        return rows.withColumn("before", F.lag("filled").over(w))
+
+    columns = ["_ord", "k", "v", "more", "filled", "mean", "before"]
+    whole = features(df, "v", series_window(["k"])).select(columns)
+    ranges = features(in_ranges(df, "v", ["k"], 11, width=width), FILL, series_window(["k", RANGE]))
+    assert ranges.filter(~F.col(COPY)).select(columns).orderBy("_ord").collect() == whole.orderBy("_ord").collect()
+
+
 def test_histogram_matches_numpy_edges(spark):
     values = [i / 100 for i in range(101)]
     h = histogram(series(spark, values), "v", 10).orderBy("bin").collect()
