@@ -3,10 +3,10 @@
 Comparing every suffix of a corpus with every other is not needed to find repeats of at
 least ``LENGTH`` bytes. Each window of that length has an anchor, the run of bytes in it
 with the lowest hash, and equal windows have equal anchors. Neighbouring windows with one
-anchor form a block. Blocks that occur twice are repeated as a whole; those that share
-only their anchor with others are compared as suffixes: sorted by mergesort, where prefix
-polynomial hashes and a binary search find how far two suffixes agree. What the hashes say
-is verified on the bytes.
+anchor form a block. Blocks that occur twice, by a 128-bit digest of their bytes, are repeated as a
+whole; those that share only their anchor with others are compared as suffixes: sorted by
+mergesort, where prefix polynomial hashes and a binary search find how far two suffixes
+agree, which is verified on the bytes.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cmp_to_key
+from hashlib import blake2b
 from os.path import commonprefix
 
 import numpy as np
@@ -69,8 +70,9 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def blocks(data: np.ndarray, powers: Powers) -> Iterator[tuple[np.ndarray, ...]]:
-    """Arrays anchor, block, start, width, lead, times for the blocks of a text.
+    """Arrays anchor, block, check, start, width, lead, times for the blocks of a text.
 
+    ``block`` and ``check`` are the halves of a cryptographic digest of the block's bytes.
     A block has ``width`` windows from ``start`` on, and its anchor ``lead`` bytes after that.
     Equal blocks in a row, as in one character repeated, are one row with ``times`` above 1.
     """
@@ -84,20 +86,22 @@ def blocks(data: np.ndarray, powers: Powers) -> Iterator[tuple[np.ndarray, ...]]
         anchor = (_lowest(ranked, _STARTS) & _U((1 << _POSITION_BITS) - 1)).astype(np.int64)
         start = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
         width = np.diff(np.append(start, len(anchor)))
-        content = (sums[start + width + LENGTH - 1] - sums[start]) * powers.down[start]
-        block = _mix(content + width.astype(_U))
-        first = np.flatnonzero(np.append(True, (block[1:] != block[:-1]) | (width[1:] != width[:-1])))
+        view = memoryview(np.ascontiguousarray(part))
+        ends = (start + width + LENGTH - 1).tolist()
+        digests = b"".join(blake2b(view[a:b], digest_size=16).digest() for a, b in zip(start.tolist(), ends))
+        block, check = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        first = np.flatnonzero(np.append(True, (block[1:] != block[:-1]) | (check[1:] != check[:-1])))
         times = np.diff(np.append(first, len(block)))
         anchor, start = anchor[start][first], start[first]
-        yield runs[anchor].view(np.int64), block[first].view(np.int64), at + start, width[first], anchor - start, times
+        yield runs[anchor].view(np.int64), block[first], check[first], at + start, width[first], anchor - start, times
 
 
 def find_blocks(texts: DataFrame) -> DataFrame:
     """Blocks of all texts (columns _file, _row, _text) with the place of their text."""
+    names = ["_file", "_row", "anchor", "block", "check", "start", "width", "lead", "times"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers(SLICE + LENGTH)
-        names = ["_file", "_row", "anchor", "block", "start", "width", "lead", "times"]
         for batch in batches:
             found, owner = [], []
             for i, text in enumerate(batch.column("_text")):
@@ -110,8 +114,7 @@ def find_blocks(texts: DataFrame) -> DataFrame:
                 columns = [pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found)]
                 yield pa.RecordBatch.from_arrays([*place, *columns], names=names)
 
-    schema = "_file long, _row long, anchor long, block long, start long, width long, lead long, times long"
-    return texts.mapInArrow(run, schema)
+    return texts.mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
 
 class Context:
@@ -235,12 +238,13 @@ def compare_blocks(docs: DataFrame, members: DataFrame) -> DataFrame:
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """Ranges of window starts (columns _file, _row, first, last) whose bytes also start elsewhere."""
     found = stored(find_blocks(texts), "blocks")
-    kinds = found.groupBy("anchor", "block").agg(
+    block = ["anchor", "block", "check"]
+    kinds = found.groupBy(*block).agg(
         F.sum("times").alias("n"), F.min(F.struct("_file", "_row", "start", "width", "lead")).alias("one")
     )
     kinds = stored(kinds.withColumn("single", F.col("n") == 1), "block-kinds")
-    whole = stored(kinds.filter("n > 1").select("anchor", "block"), "repeated-blocks")
-    covered = join_narrow(found, whole, ["anchor", "block"]).select(
+    whole = stored(kinds.filter("n > 1").select(*block), "repeated-blocks")
+    covered = join_narrow(found, whole, block).select(
         "_file", "_row", F.col("start").alias("first"), (F.col("start") + F.col("width") * F.col("times") - 1).alias("last")
     )
     shared = (

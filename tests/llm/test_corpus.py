@@ -327,6 +327,23 @@ def test_nearest_vectors_against_brute_force(spark):
     assert vector_search.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_every_row_is_searched_with_shared_ids_and_lengths(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERIES", 3)
+    rng = np.random.default_rng(5)
+    vectors = [v[: 3 + i % 2].tolist() for i, v in enumerate(rng.normal(size=(40, 4)))]
+    vectors[7] = vectors[20] = vectors[21] = vectors[8]
+    ids = [i // 2 for i in range(40)]
+    table = spark.createDataFrame(list(zip(ids, vectors)), "vec_id long, embedding array<double>")
+    found = Counter((r.query_id, r["rank"], r.vec_id, round(r.score, 9)) for r in vector_search.nearest(table, F.lit(True)).collect())
+    filled = np.array([v + [0.0] * (4 - len(v)) for v in vectors])
+    filled /= np.linalg.norm(filled, axis=1)[:, None]
+    want = Counter()
+    for q in range(40):
+        near = sorted((-round(float(filled[i] @ filled[q]), 9), ids[i]) for i in range(40) if i != q)[:5]
+        want.update((ids[q], n + 1, i, -s) for n, (s, i) in enumerate(near))
+    assert found == want
+
+
 def test_classifiers_on_held_out_documents(spark, no_docs):
     rows = []
     for i in range(240):
