@@ -1,13 +1,10 @@
 """Exactly-once, keyed recomputation of cleaned tables from a stream of raw rows.
 
-The cleaning rules are per key group (a waterway, a trade pair, a port-city pair),
-plus a few table-wide flags (any non-positive value). A micro-batch therefore changes
-only the key groups it touches, unless it flips a table-wide flag. Each micro-batch:
-
-1. lands its raw rows as ``landing/batch=<id>/bucket=<b>`` (bucket = hash of the group
-   key), together with one row of per-batch flags;
-2. reads back every landed row of the touched buckets (partition pruning) and cleans
-   them with the flags of everything landed so far;
+For rules that need every row of a key group, such as all months of a waterway. A
+micro-batch changes only the key groups it touches. Each micro-batch:
+
+1. lands its raw rows as ``landing/batch=<id>/bucket=<b>`` (bucket = hash of the group key);
+2. reads back every landed row of the touched buckets (partition pruning) and cleans them;
 3. publishes the cleaned buckets as ``result/data/bucket=<b>/batch=<id>`` and lists
    them in ``result/versions/batch=<id>``.
 
@@ -76,10 +73,8 @@ def read_latest(spark: SparkSession, root: str, schema: StructType | None = None
 class KeyedCleaner:
     """Configuration of one keyed streaming cleaner.
 
-    ``clean(rows, flags)`` cleans the landed rows of some buckets given a dict of
-    whole-table flag columns; ``flags`` maps a flag name to a predicate whose ``bool_or``
-    over all rows is that flag. ``side_outputs`` computes further tables (quarantines)
-    from the same rows and flags.
+    ``clean`` cleans the landed rows of some buckets; ``side_outputs`` computes further
+    tables (quarantines) from the same rows.
 
     ``buckets`` defaults to the session's ``spark.sql.shuffle.partitions``, so each
     publish writes one file per task and the share of the table a micro-batch recomputes
@@ -90,9 +85,8 @@ class KeyedCleaner:
 
     root: str
     keys: Sequence[str]
-    clean: Callable[[DataFrame, dict[str, Column]], DataFrame]
-    flags: dict[str, Column] = field(default_factory=dict)
-    side_outputs: dict[str, Callable[[DataFrame, dict[str, Column]], DataFrame]] = field(default_factory=dict)
+    clean: Callable[[DataFrame], DataFrame]
+    side_outputs: dict[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
     buckets: int | None = None
     _resolved: int | None = field(default=None, init=False, repr=False)
 
@@ -100,10 +94,6 @@ class KeyedCleaner:
     def landing(self) -> str:
         return f"{self.root}/landing"
 
-    @property
-    def stats(self) -> str:
-        return f"{self.root}/batch_flags"
-
     def output(self, name: str = "result") -> str:
         return f"{self.root}/{name}"
 
@@ -139,40 +129,24 @@ class KeyedCleaner:
             return
         landed = batch.withColumn(BUCKET, self.bucket_of(spark)).repartition(BUCKET)
         publish(spark, landed, f"{self.landing}/{BATCH}={batch_id}", partition_by=[BUCKET])
-        flips = False
-        flag_values = {}
-        if self.flags:
-            flag_row = batch.agg(*[F.coalesce(F.bool_or(p), F.lit(False)).alias(n) for n, p in self.flags.items()])
-            publish(spark, flag_row.coalesce(1), f"{self.stats}/{BATCH}={batch_id}")
-            all_flags = spark.read.option("basePath", self.stats).parquet(f"{self.stats}/{BATCH}=*").filter(
-                F.col(BATCH) <= batch_id
-            )
-            row = all_flags.agg(
-                *[F.coalesce(F.bool_or(F.when(F.col(BATCH) < batch_id, F.col(n))), F.lit(False)).alias(f"b_{n}") for n in self.flags],
-                *[F.coalesce(F.bool_or(n), F.lit(False)).alias(n) for n in self.flags],
-            ).first()
-            flips = any(row[f"b_{n}"] != row[n] for n in self.flags)
-            flag_values = {n: F.lit(bool(row[n])) for n in self.flags}
-        rows = spark.read.option("basePath", self.landing).parquet(f"{self.landing}/{BATCH}=*").filter(
-            F.col(BATCH) <= batch_id
+        touched = self._landed_buckets(spark, batch_id)
+        if not touched:
+            return
+        rows = (
+            spark.read.option("basePath", self.landing)
+            .parquet(f"{self.landing}/{BATCH}=*")
+            .filter((F.col(BATCH) <= batch_id) & F.col(BUCKET).isin(touched))
+            .drop(BATCH)
         )
-        if flips:
-            touched = list(range(self.bucket_count(spark)))
-        else:
-            touched = self._landed_buckets(spark, batch_id)
-            if not touched:
-                return
-            rows = rows.filter(F.col(BUCKET).isin(touched))
-        rows = rows.drop(BATCH)
         # The result and every side output read the same landed rows: keep them for this
         # batch only (a lost block is read again from the landed files).
         shared = bool(self.side_outputs)
         if shared:
             rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            outputs = {"result": self.clean(rows, flag_values)}
+            outputs = {"result": self.clean(rows)}
             for name, fn in self.side_outputs.items():
-                outputs[name] = fn(rows, flag_values)
+                outputs[name] = fn(rows)
             for name, df in outputs.items():
                 self._publish_buckets(spark, df, self.output(name), batch_id, touched)
         finally:

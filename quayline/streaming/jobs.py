@@ -1,8 +1,8 @@
 """Streaming jobs: cleaned tables kept current as raw rows arrive, and running statistics.
 
 Sources are folders that receive Parquet files of raw rows (any number per micro-batch).
-Each job keeps its state under ``root``: landed rows, published results, quarantines
-and the stream checkpoint, so it resumes after a stop from the last committed input.
+Each job keeps its state under ``root``: results, quarantines and the stream checkpoint,
+so it resumes after a stop from the last committed input.
 """
 
 from __future__ import annotations
@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.plans.cleaning.canal import clean_canal
+from quayline.plans.cleaning.routes import KEYS as ROUTE_KEY
 from quayline.plans.cleaning.routes import clean_routes
-from quayline.plans.cleaning.trade import clean_trade, trade_rule_quarantine
+from quayline.plans.cleaning.trade import FLOW_KEY, clean_trade, in_years, is_self_trade, trade_rule_quarantine
 from quayline.functions import parse_date
 from quayline.schemas import ROUTE_LEGS, TRADE_FLOWS, WATERWAY_TRANSITS
 from quayline.streaming.incremental import BATCH, BUCKET, KeyedCleaner, publish, read_latest, run_stream
+from quayline.streaming.first_rows import first_rows, keep_first_rows
 from quayline.sources.storage import exists
 
 
@@ -23,71 +25,61 @@ def _source(spark: SparkSession, folder: str, schema, files_per_batch: int) -> D
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _run(spark: SparkSession, folder: str, schema, cleaner: KeyedCleaner, files_per_batch: int) -> None:
-    query = run_stream(_source(spark, folder, schema, files_per_batch), cleaner, f"{cleaner.root}/checkpoint")
-    query.awaitTermination()
-
-
 def canal_cleaner(root: str, buckets: int | None = None) -> KeyedCleaner:
     """Per-waterway cleaning; rows with an unparsable date go to ``quarantine``."""
     return KeyedCleaner(
         root=root,
         keys=["waterway"],
-        clean=lambda rows, flags: clean_canal(rows),
-        side_outputs={"quarantine": lambda rows, flags: rows.filter(parse_date("date").isNull())},
-        buckets=buckets,
-    )
-
-
-def trade_cleaner(root: str, buckets: int | None = None) -> KeyedCleaner:
-    """Upsert by flow key: the first submission per flow wins; balances follow their pair."""
-    le0 = F.col("trade_value_usd") <= 0
-    return KeyedCleaner(
-        root=root,
-        keys=["year", "reporter", "partner"],
-        clean=lambda rows, flags: clean_trade(rows, value_guard=flags["value_le0"]),
-        flags={"value_le0": le0},
-        side_outputs={
-            "quarantine": lambda rows, flags: trade_rule_quarantine(
-                rows, value_guard=flags["value_le0"], carry=[BUCKET]
-            ).filter(F.col("rule") != "duplicate")
-        },
-        buckets=buckets,
-    )
-
-
-def routes_cleaner(root: str, buckets: int | None = None) -> KeyedCleaner:
-    """Upsert by (start_port, destination_city): the first record per pair wins."""
-    return KeyedCleaner(
-        root=root,
-        keys=["start_port", "destination_city"],
-        clean=lambda rows, flags: clean_routes(rows, distance_guard=flags["distance_le0"]),
-        flags={"distance_le0": F.col("distance_km") <= 0},
+        clean=clean_canal,
+        side_outputs={"quarantine": lambda rows: rows.filter(parse_date("date").isNull())},
         buckets=buckets,
     )
 
 
-def _result(spark: SparkSession, cleaner: KeyedCleaner, schema) -> DataFrame:
-    nothing = cleaner.clean(spark.createDataFrame([], schema), {name: F.lit(False) for name in cleaner.flags})
-    return read_latest(spark, cleaner.output(), nothing.schema).drop(BUCKET)
-
-
 def canal_transits_stream(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
     cleaner = canal_cleaner(root)
-    _run(spark, source, WATERWAY_TRANSITS, cleaner, files_per_batch)
-    return _result(spark, cleaner, WATERWAY_TRANSITS)
+    months = _source(spark, source, WATERWAY_TRANSITS, files_per_batch)
+    run_stream(months, cleaner, f"{root}/checkpoint").awaitTermination()
+    nothing = clean_canal(spark.createDataFrame([], WATERWAY_TRANSITS))
+    return read_latest(spark, cleaner.output(), nothing.schema).drop(BUCKET)
 
 
 def trade_flows_stream_upsert(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
-    cleaner = trade_cleaner(root)
-    _run(spark, source, TRADE_FLOWS, cleaner, files_per_batch)
-    return _result(spark, cleaner, TRADE_FLOWS)
+    """Upsert by flow key: the first submission per flow wins; balances follow their pair.
+
+    ``trade_quarantine`` gives the rows that a rule dropped.
+    """
+    flows = _source(spark, source, TRADE_FLOWS, files_per_batch)
+    keep_first_rows(flows, FLOW_KEY, "trade_value_usd", root, usable=in_years() & ~is_self_trade())
+    suspect = ~F.coalesce(F.col("trade_value_usd") > 0, F.lit(False)) | ~in_years() | is_self_trade()
+    suspects = (
+        flows.filter(suspect)
+        .writeStream.format("parquet")
+        .option("path", f"{root}/suspects")
+        .option("checkpointLocation", f"{root}/suspects_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    suspects.awaitTermination()
+    kept = first_rows(spark, root, TRADE_FLOWS)
+    return clean_trade(kept.rows, value_guard=kept.guard)
+
+
+def trade_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rows (``_ord``) dropped by the value, year and self-trade rules, with the first rule that drops them."""
+    path = f"{root}/suspects"
+    if not exists(spark, path):
+        return spark.createDataFrame([], "_ord BIGINT, rule STRING")
+    suspects = spark.read.schema(TRADE_FLOWS).parquet(path)
+    guard = first_rows(spark, root, TRADE_FLOWS).guard
+    return trade_rule_quarantine(suspects, value_guard=guard).filter(F.col("rule") != "duplicate")
 
 
 def route_legs_stream_clean(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
-    cleaner = routes_cleaner(root)
-    _run(spark, source, ROUTE_LEGS, cleaner, files_per_batch)
-    return _result(spark, cleaner, ROUTE_LEGS)
+    """Upsert by (start_port, destination_city): the first record per pair wins."""
+    keep_first_rows(_source(spark, source, ROUTE_LEGS, files_per_batch), ROUTE_KEY, "distance_km", root)
+    kept = first_rows(spark, root, ROUTE_LEGS)
+    return clean_routes(kept.rows, distance_guard=kept.guard)
 
 
 def event_traffic_stream(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
@@ -112,7 +104,9 @@ def event_traffic_stream(spark: SparkSession, source: str, root: str, files_per_
                 "above": F.col("max_transits") - F.col("mean_transits"),
             }
         )
-        publish(batch.sparkSession, out.coalesce(1), f"{snapshots}/{BATCH}={batch_id}")
+        if not publish(batch.sparkSession, out.coalesce(1), f"{snapshots}/{BATCH}={batch_id}"):
+            # Run again after a stop: the state of this micro-batch is still to be committed.
+            out.write.format("noop").mode("overwrite").save()
 
     query = (
         stats.writeStream.outputMode("complete")

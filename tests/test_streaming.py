@@ -5,11 +5,11 @@ import tempfile
 
 import pytest
 
+from quayline.plans.cleaning.canal import clean_canal
 from quayline.plans.cleaning.routes import clean_routes
 from quayline.plans.cleaning.trade import clean_trade
 from quayline.schemas import ROUTE_LEGS, TRADE_FLOWS, WATERWAY_TRANSITS
 from quayline.streaming import jobs as streams
-from quayline.streaming.incremental import read_latest
 
 
 def arrive(spark, folder, name, rows, schema):
@@ -38,7 +38,7 @@ def test_late_non_positive_value_removes_rows_already_published(spark):
     everything = spark.createDataFrame(first + second, TRADE_FLOWS)
     assert same(out2, clean_trade(everything))
     assert sorted(r._ord for r in out2.collect()) == [1, 4]
-    quarantined = {r._ord: r.rule for r in read_latest(spark, f"{state}/quarantine").collect()}
+    quarantined = {r._ord: r.rule for r in streams.trade_quarantine(spark, state).collect()}
     assert quarantined == {0: "value", 2: "value", 3: "value"}
 
 
@@ -61,23 +61,37 @@ def test_route_repeats_across_batches_keep_the_first(spark):
 def test_bucket_count_is_kept_when_shuffle_partitions_change(spark):
     base = tempfile.mkdtemp(prefix="stream-")
     source, state = os.path.join(base, "source"), os.path.join(base, "state")
-    rows = [(i, f"P{i % 5}", f"D{i % 7}", "X", 10.0 + i, 30.0 + i, "Low") for i in range(40)]
-    arrive(spark, source, "piece-0", rows[:20], ROUTE_LEGS)
+    rows = [(i, f"W{i % 5}", f"2021-{i // 5 + 1:02d}-01", 10 + i, 30 + i, 40 + 2 * i, "Normal") for i in range(40)]
+    arrive(spark, source, "piece-0", rows[:20], WATERWAY_TRANSITS)
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        streams.route_legs_stream_clean(spark, f"{source}/*", state)
+        streams.canal_transits_stream(spark, f"{source}/*", state)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert os.listdir(os.path.join(state, "layout")) == ["buckets=3"]
-    # A repeat of an earlier pair lands in the same bucket as its first row, so the first still wins.
-    arrive(spark, source, "piece-1", rows[20:] + [(40, "P0", "D0", "X", 999.0, 600.0, "High")], ROUTE_LEGS)
-    out = streams.route_legs_stream_clean(spark, f"{source}/*", state)
-    everything = spark.createDataFrame(rows + [(40, "P0", "D0", "X", 999.0, 600.0, "High")], ROUTE_LEGS)
-    assert same(out, clean_routes(everything))
+    # Later months of a waterway land in the bucket of its earlier ones.
+    arrive(spark, source, "piece-1", rows[20:], WATERWAY_TRANSITS)
+    out = streams.canal_transits_stream(spark, f"{source}/*", state)
+    assert same(out, clean_canal(spark.createDataFrame(rows, WATERWAY_TRANSITS)))
     assert os.listdir(os.path.join(state, "layout")) == ["buckets=3"]
     with pytest.raises(ValueError):
-        streams.routes_cleaner(state, buckets=5).bucket_count(spark)
+        streams.canal_cleaner(state, buckets=5).bucket_count(spark)
+
+
+def test_small_arrival_writes_only_its_own_keys(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    source, state = os.path.join(base, "source"), os.path.join(base, "state")
+    rows = [(i, f"P{i}", None if i % 9 == 0 else "D", "X", 10.0 + i, 30.0 + i, "Low") for i in range(2, 500)]
+    arrive(spark, source, "piece-0", rows, ROUTE_LEGS)
+    streams.route_legs_stream_clean(spark, f"{source}/*", state)
+    before = spark.read.parquet(f"{state}/first_rows").count()
+    # An older record of a known pair, a newer one, and the first distance that makes missing ones unusable.
+    late = [(0, "P5", "D", "X", None, 5.0, "High"), (900, "P9", None, "X", 7.0, 9.0, "Low"), (1, "P6", "D", "X", -3.0, 9.0, "Low")]
+    arrive(spark, source, "piece-1", late, ROUTE_LEGS)
+    out = streams.route_legs_stream_clean(spark, f"{source}/*", state)
+    assert same(out, clean_routes(spark.createDataFrame(rows + late, ROUTE_LEGS)))
+    assert before == 498 and spark.read.parquet(f"{state}/first_rows").count() == 498 + 3
 
 
 def test_arrivals_without_usable_rows_give_an_empty_table(spark):
