@@ -33,6 +33,8 @@ BLOCKED_PATTERNS = [
 """Expressions over host and path for URLs no prefix rule fits, each with the tokens of which a match holds one."""
 
 TOKEN_GAP = "[^a-z0-9]+"
+SEPARATOR = "(?:[^A-Za-z0-9_.%-]|$)"
+"""What ``^`` stands for in filter lists."""
 
 
 def _ascii_lower(c: Column) -> Column:
@@ -76,6 +78,45 @@ def rule_table(spark: SparkSession, prefixes=None, blocked_patterns=None) -> Dat
     return spark.range(1).select(F.inline(F.array(*structs)))
 
 
+def filter_list(lines: DataFrame, line_col: str = "value") -> DataFrame:
+    """Rules, as in ``rule_table``, from the lines of a filter list in the format of ad blockers.
+
+    ``||host^``, ``|``, ``^`` and ``*`` have their usual meaning, ``@@`` marks exceptions, which win
+    over blocks, and ``/.../`` is a regular expression. ``rule`` is the line. Patterns see host and
+    path only. Comments, rules for page elements, and rules with options, which concern what a
+    page loads, are left out, as are null and empty lines.
+    """
+    line = F.trim(line_col)
+    expression = F.col("_body").rlike("^/.+/$")
+    text = F.regexp_replace("_body", r"^\|(?i:https?://)", "|")
+    inner = F.regexp_replace(text, r"^\|\|?|\|$", "")
+    pattern = F.replace(F.regexp_replace(inner, r"([\\.+?(){}\[\]$|])", r"\\$1"), F.lit("*"), F.lit(".*"))
+    pattern = F.replace(pattern, F.lit("^"), F.lit(SEPARATOR))
+    start = F.when(text.startswith("||"), r"^(?:[^/]*\.)?").when(text.startswith("|"), "^").otherwise("")
+    end = F.when(text.endswith("|"), "$").otherwise("")
+    # A token counts if the pattern itself closes it on both sides, so that it is whole in the URL.
+    tokens = F.regexp_extract_all(_ascii_lower(text), F.lit("(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])"), F.lit(0))
+    return (
+        lines.select(line.alias("rule"))
+        .filter(~F.col("rule").rlike(r"^$|^!|^\[|#[@?$%]*#|\$~?[a-z0-9-]+(?:[=,].*)?$"))
+        .withColumn("_allows", F.col("rule").startswith("@@"))
+        .withColumn("_body", F.regexp_replace("rule", "^@@", ""))
+        .select(
+            "rule",
+            F.col("_allows").cast("int").alias("weight"),
+            F.when(F.col("_allows"), "allow").otherwise("block").alias("action"),
+            F.concat(
+                F.lit("(?i)"),
+                F.when(expression, F.regexp_replace("_body", "^/|/$", "")).otherwise(
+                    F.concat(start, pattern, end)
+                ),
+            ).alias("pattern"),
+            F.when(expression, F.array().cast("array<string>")).otherwise(F.array_distinct(tokens)).alias("tokens"),
+        )
+        .distinct()
+    )
+
+
 def index_by_rarest_token(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """``rules`` with _token, the one of its tokens that the fewest rows of ``url_tokens`` hold."""
     own = rules.select("*", F.explode("tokens").alias("_token"))
@@ -92,6 +133,7 @@ def index_by_rarest_token(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
 def judge(pages: DataFrame, rules: DataFrame | None = None, url_col: str = "url") -> DataFrame:
     """``pages`` with host, path, rule and verdict.
 
+    ``rules`` come from ``rule_table``, ``filter_list`` or a union of both, where prefix rules win.
     ``rule`` is the longest fitting prefix rule, else null. ``verdict`` is its action; else
     block if a pattern fits, else allow. Null and malformed URLs fit nothing and are allowed.
     Columns of ``pages`` named like a result column are replaced.

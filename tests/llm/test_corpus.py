@@ -169,6 +169,37 @@ def test_every_rule_meets_every_url(spark):
     assert url_filter.judge(pages.limit(0)).count() == 0
 
 
+def test_filter_list_rules(spark):
+    lines = [  # made up for the test
+        "! comment", "", None, "[Adblock Plus 2.0]", "shop.com##.banner", "||loads.com^$script,third-party",
+        "||tracker.net^", "/adserver/*/pixel.", "|https://start.org/x", "@@||good.tracker.net^ok|", "end.gif|", "/^[a-z]\\.io/[0-9]+$/",
+        "-promo_",
+    ]
+    expected = {
+        "http://tracker.net": "||tracker.net^",
+        "https://a.TRACKER.net/x": "||tracker.net^",
+        "http://mytracker.net/": None,
+        "http://tracker.network/": None,
+        "http://good.tracker.net/ok": "@@||good.tracker.net^ok|",
+        "http://good.tracker.net/okay": "||tracker.net^",
+        "http://a.b/AdServer/1/2/pixel.png": "/adserver/*/pixel.",
+        "http://a.b/adserver/pixel.png": None,
+        "http://start.org/xy": "|https://start.org/x",
+        "http://www.start.org/xy": None,
+        "http://a.b/friend.gif": "end.gif|",
+        "http://a.b/end.gift": None,
+        "http://q.io/17": "/^[a-z]\\.io/[0-9]+$/",
+        "http://a.b/x-promo_1": "-promo_",
+        "http://loads.com/": None,
+        "http://shop.com/": None,
+    }
+    rules = url_filter.filter_list(spark.createDataFrame([(x,) for x in lines], "value string"))
+    pages = spark.createDataFrame([(u,) for u in expected], "url string")
+    found = url_filter.judge(pages, rules).collect()
+    assert {r.url: r.rule for r in found} == expected
+    assert {r.url for r in found if r.verdict == "block"} == {u for u, r in expected.items() if r and r[0] != "@"}
+
+
 def test_secrets_are_found_and_masked(spark):
     # Made-up credentials.
     random_key = "q7Zp2LxV9bTn4KdW8sRm3HyC6fJg"
