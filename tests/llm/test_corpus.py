@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quayline.llm import byte_bpe, exact_dedup, packing, quality, repeated_text
+from quayline.llm import byte_bpe, exact_dedup, packing, quality, queries, repeated_text
 from quayline.llm import secret_scan, simhash_dedup, toxicity, url_filter, vector_search
 from quayline.llm.components import components
 
@@ -211,6 +211,17 @@ def test_secrets_are_found_and_masked(spark):
     assert clean == ["é [SECRET], x [SECRET] [SECRET] [SECRET]!", "secret=abc [SECRET]", None, texts[3]]
 
 
+def test_secrets_are_counted_by_format(spark, tmp_path):
+    # Made-up credentials.
+    access, key = "AKIA" + "Q1" * 9, "0af3" * 7
+    texts = [f"x {access} y", f"{key} {key} {access}", f"token: abcdef {key}", "secret=abcdef secret=abcdef", "none", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in queries.secret_spans(spark, str(tmp_path)).collect()}
+    counts = [(found[i].n_assign, found[i].n_access, found[i].n_hex) for i in range(len(texts))]
+    assert counts == [(0, 1, 0), (0, 1, 2), (1, 0, 1), (2, 0, 0), (0, 0, 0), (0, 0, 0)]
+    assert found[0].base_sha256 == hashlib.sha256(b"access:2:24").hexdigest()
+
+
 def test_random_secrets_of_small_alphabets_are_found(spark):
     # Made-up credentials.
     rng = random.Random(8)
