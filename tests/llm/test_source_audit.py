@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from quayline.llm import source_audit
+from quayline.llm import common, source_audit
 
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -65,3 +65,19 @@ def test_long_texts_are_split_between_terms(monkeypatch):
     whole = [t for part in source_audit.terms(text) for t in part]
     monkeypatch.setattr(source_audit, "SLICE", 7)
     assert [t for part in source_audit.terms(text) for t in part] == whole == lowered(text.decode()).encode().split()
+
+
+def test_counts_are_not_gathered_in_the_driver(spark, monkeypatch):
+    plans = {}
+
+    def recorded(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return common.stored(df, name)
+
+    monkeypatch.setattr(source_audit, "stored", recorded)
+    monkeypatch.setattr(common, "BROADCAST_ROWS", 0)
+    rows = [(f"sea port {'quay ' * i}", "x", f"s{i % 3}") for i in range(9)]
+    found = recorded(source_audit.audit(spark.createDataFrame(rows, "text string, lang string, source string"), 1), "found")
+    assert sorted(map(tuple, found.collect())) == expected(rows, 1, 50)
+    # Only tables with a row per source or pair of sources may be sent to every executor.
+    assert {name for name, plan in plans.items() if "BroadcastHashJoin" in plan} <= {"term-groups", "source-pairs"}
