@@ -1,13 +1,12 @@
-"""Cleaned tables that keep the first row per key, as per-key streaming state.
+"""Cleaned tables that keep the first row per key of everything a stream has brought.
 
 Which row of a key survives the cleaning can depend on the whole table: one non-positive
-value anywhere makes rows without a value unusable. So each key's state holds the first row
-of any value and the first with a positive one. It lives in Spark's state store, and a
-micro-batch reads and writes only the keys it brings.
+value anywhere makes rows without a value unusable. So each key keeps the first row of any
+value and the first with a positive one.
 
-Every micro-batch appends the state of its keys to ``root/first_rows``. First rows only ever
-get older, so the oldest row over all appends is the current one, and a micro-batch that is
-run again after a stop adds nothing new.
+Every micro-batch appends those of its own keys to ``root/first_rows`` and reads nothing
+else, however many keys came before. The oldest row over all appends is the current one, so
+a micro-batch that is run again after a stop adds nothing new.
 """
 
 from __future__ import annotations
@@ -34,19 +33,20 @@ def keep_first_rows(source: DataFrame, keys: Sequence[str], value: str, root: st
     """Run the stream ``source`` to its present end; only ``usable`` rows can be first."""
     order = F.col(ORD) if usable is None else F.when(usable, F.col(ORD))
     row = F.struct(*source.columns)
-    state = source.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(
-        F.min_by(row, order).alias("first"),
-        F.min_by(row, F.when(F.col(value) > 0, order)).alias("first_positive"),
-        F.coalesce(F.bool_or(F.col(value) <= 0), F.lit(False)).alias("non_positive"),
-    )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.select("first", "first_positive", "non_positive").write.mode("append").parquet(f"{root}/first_rows")
+        firsts = batch.groupBy(*keys).agg(
+            F.min_by(row, order).alias("first"),
+            F.min_by(row, F.when(F.col(value) > 0, order)).alias("first_positive"),
+            F.coalesce(F.bool_or(F.col(value) <= 0), F.lit(False)).alias("non_positive"),
+        )
+        # Mostly both are the same row, which is stored once.
+        other = F.nullif("first_positive", "first").alias("first_positive")
+        firsts.select("first", other, "non_positive").write.mode("append").parquet(f"{root}/first_rows")
 
     query = (
-        state.writeStream.outputMode("update")
-        .foreachBatch(append)
-        .option("checkpointLocation", f"{root}/checkpoint")
+        source.writeStream.foreachBatch(append)
+        .option("checkpointLocation", f"{root}/arrivals_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
