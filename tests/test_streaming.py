@@ -94,6 +94,15 @@ def test_small_arrival_writes_only_its_own_keys(spark):
     assert before == 498 and spark.read.parquet(f"{state}/first_rows").count() == 498 + 3
 
 
+def test_first_rows_need_no_state_store(spark, tmp_path):
+    rows = [(i, f"P{i % 7}", "D", "X", 10.0 + i, 30.0, "Low") for i in range(20)]
+    arrive(spark, f"{tmp_path}/source", "piece-0", rows, ROUTE_LEGS)
+    out = streams.route_legs_stream_clean(spark, f"{tmp_path}/source/*", f"{tmp_path}/routes")
+    assert sorted(r._ord for r in out.collect()) == list(range(7))
+    # Spark keeps the state of a stream's aggregation in this folder of its checkpoint.
+    assert list(tmp_path.glob("routes/*/offsets")) and not list(tmp_path.glob("routes/*/state"))
+
+
 def test_arrivals_without_usable_rows_give_an_empty_table(spark):
     base = tempfile.mkdtemp(prefix="stream-")
     arrive(spark, f"{base}/routes", "piece-0", [], ROUTE_LEGS)
