@@ -104,7 +104,8 @@ def event_traffic_stream(spark: SparkSession, source: str, root: str, files_per_
                 "above": F.col("max_transits") - F.col("mean_transits"),
             }
         )
-        if not publish(batch.sparkSession, out.coalesce(1), f"{snapshots}/{BATCH}={batch_id}"):
+        # Few files, but every part of the state in a task of its own.
+        if not publish(batch.sparkSession, out.hint("rebalance"), f"{snapshots}/{BATCH}={batch_id}"):
             # Run again after a stop: the state of this micro-batch is still to be committed.
             out.write.format("noop").mode("overwrite").save()
 

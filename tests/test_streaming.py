@@ -115,3 +115,21 @@ def test_arrivals_without_usable_rows_give_an_empty_table(spark):
     arrive(spark, f"{base}/months", "piece-0", [(0, "A", "bad", 1, 1, 2, "Normal")], WATERWAY_TRANSITS)
     out = streams.canal_transits_stream(spark, f"{base}/months/*", f"{base}/months-state")
     assert out.count() == 0 and "rolling_3m" in out.columns
+
+
+def test_event_statistics_are_written_by_the_tasks_that_keep_them(spark, monkeypatch):
+    folder, root = tempfile.mkdtemp(prefix="events-"), tempfile.mkdtemp(prefix="events-")
+    rows = [(i, f"w{i % 3}", "2020-01-01", 1, 1, i, "Normal") for i in range(9)]
+    arrive(spark, folder, "a", rows, WATERWAY_TRANSITS)
+    plans, publish = [], streams.publish
+
+    def watched(session, df, final):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return publish(session, df, final)
+
+    monkeypatch.setattr(streams, "publish", watched)
+    got = streams.event_traffic_stream(spark, os.path.join(folder, "*"), root).collect()
+    assert sorted((r.waterway, r.min_transits, r.mean_transits, r.max_transits) for r in got) == [
+        ("w0", 0, 3.0, 6), ("w1", 1, 4.0, 7), ("w2", 2, 5.0, 8),
+    ]
+    assert plans and not any("Repartition 1, false" in plan for plan in plans)
