@@ -145,6 +145,16 @@ def test_quality_profile_counts_rows_nulls_and_repeats(spark):
     assert (r.n_rows, r.n_columns, r.missing_cells, r.duplicate_rows) == (5, 2, 6, 2)
 
 
+def test_quality_profile_tells_rows_apart_as_grouping_does(spark):
+    rows = [
+        ("a", None, 0.0, [None, 1]), (None, "a", 0.0, [None, 1]), ("a", None, -0.0, [None, 1]), ("a", None, 0.0, [1, None]),
+        ("ab", "c", math.nan, None), ("a", "bc", math.nan, None), ("a", "bc", math.nan, None), ("a", "bc", None, None),
+    ]
+    df = spark.createDataFrame(rows, "k STRING, `l.m` STRING, v DOUBLE, w ARRAY<INT>")
+    r = quality_profile(df, "t").first()
+    assert (r.n_rows, r.missing_cells, r.duplicate_rows) == (8, 9, 2)
+
+
 def test_zero_filled_counts(spark):
     df = spark.createDataFrame([("A", "x"), ("A", "x"), ("B", "y"), (None, "z"), ("C", None)], "r STRING, c STRING")
     got = {(x.r, x.c): x.n for x in zero_filled_counts(df, "r", "c", "n").collect()}
