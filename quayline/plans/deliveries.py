@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayline.operators.profile import is_nested, row_digest
 from quayline.plans.pipeline import DATASETS, commit_cleaned, publish_cleaned
 from quayline.schemas import ORD
 from quayline.sources.storage import published_versions, read_committed
@@ -24,9 +25,14 @@ def compare_rows(before: DataFrame, now: DataFrame, key: str = ORD) -> DataFrame
     does, by name; nulls are equal, and a column that one side lacks counts as null there.
     """
     columns = sorted({*before.columns, *now.columns} - {key})
+    # Columns that both have alike are compared by a hash, so the join moves a few bytes a row.
+    types = dict(before.dtypes)
+    alike = [c for c, kind in now.dtypes if c != key and types.get(c) == kind and not is_nested(now, c)]
+    others = [c for c in columns if c not in alike]
 
     def packed(df: DataFrame, name: str) -> DataFrame:
-        return df.select(key, F.struct(*[(F.col(c) if c in df.columns else F.lit(None)).alias(c) for c in columns]).alias(name))
+        own = [(F.col(c) if c in df.columns else F.lit(None)).alias(c) for c in others]
+        return df.select(key, F.struct(*row_digest(alike, parts=1), *own).alias(name))
 
     both = packed(before, "before").join(packed(now, "now"), key, "full")
     old, new = F.col("before").isNotNull(), F.col("now").isNotNull()
