@@ -52,7 +52,8 @@ def distance_filter(raw: DataFrame, guard: Column | None = None) -> DataFrame:
 def clean_routes(raw: DataFrame, distance_guard: Column | None = None) -> DataFrame:
     """Clean routes; ``distance_guard`` overrides the table-wide "any distance <= 0" flag."""
     dist, mins = F.col("distance_km"), F.col("duration_minutes")
-    df = distance_filter(raw, distance_guard).withColumn(
+    # Repeats go first, so that only the columns received are sorted and shuffled for it.
+    df = keep_first(distance_filter(raw, distance_guard), KEYS).withColumn(
         "duration_minutes", F.when(needs_repair(dist, mins), repaired_minutes(dist)).otherwise(mins)
     )
     df = df.withColumns(
@@ -65,7 +66,7 @@ def clean_routes(raw: DataFrame, distance_guard: Column | None = None) -> DataFr
         }
     )
     extra = [c for c in raw.columns if c not in OUTPUT_COLUMNS]
-    return keep_first(df, KEYS).select(*OUTPUT_COLUMNS, *extra)
+    return df.select(*OUTPUT_COLUMNS, *extra)
 
 
 def route_speed_check(raw: DataFrame) -> DataFrame:

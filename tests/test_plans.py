@@ -31,6 +31,29 @@ def test_first_row_per_key_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def shuffled_columns(df) -> list[dict[str, str]]:
+    """Name and type of the columns in every shuffle of the plan."""
+    found = []
+    for node in _nodes(df._jdf.queryExecution().executedPlan()):
+        if node.nodeName() == "Exchange":
+            output = [node.output().apply(i) for i in range(node.output().size())]
+            found.append({a.name(): a.dataType().simpleString() for a in output})
+    return found
+
+
+def test_whole_tables_are_shuffled_as_narrow_rows(spark):
+    from quayline.operators.profile import quality_profile
+    from quayline.plans.cleaning.routes import clean_routes
+    from quayline.plans.deliveries import compare_rows
+    from quayline.sources.tables import read_table
+
+    raw = read_table(spark, os.path.join(data_root(), "sf0.001"), "route_legs")
+    for df in (quality_profile(raw, "t"), compare_rows(raw, raw.filter("_ord > 5"))):
+        shuffles = shuffled_columns(df)
+        assert shuffles and all("string" not in kind for columns in shuffles for kind in columns.values())
+    assert all(set(columns) <= set(raw.columns) for columns in shuffled_columns(clean_routes(raw)) if "start_port" in columns)
+
+
 def test_scans_read_only_needed_columns(spark):
     df = jobs.route_summary(spark, os.path.join(data_root(), "sf0.001"))
     text = plan_text(df)
