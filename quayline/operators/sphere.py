@@ -62,9 +62,10 @@ def nearest_with_minimum(searches: DataFrame, points: DataFrame, lat: str = "lat
     left = _placed(searches.filter(complete), lat, lon).select(*own, F.lit(0).cast("long").alias("cell"))
     for level in range(1, LEVELS + 1):
         below = tree.filter(F.col("level") == level).drop("level").withColumnsRenamed({"cell": "below", "parent": "cell"})
-        left = left.join(below, "cell").filter("most >= value").withColumns({"near": near, "far": far})
-        left = left.withColumn("enough", F.min("far").over(Window.partitionBy("key"))).filter(F.col("near") <= F.col("enough") + SLACK)
-        left = left.select(*own, F.col("below").alias("cell"))
+        # Only the bound of each search is shuffled, not all the cells it is taken from.
+        enough = left.join(below, "cell").filter("most >= value").groupBy("key").agg(F.min(far).alias("enough"))
+        seen = left.join(enough, "key").join(below, "cell").filter("most >= value").filter(near <= F.col("enough") + SLACK)
+        left = kept(seen.select(*own, F.col("below").alias("cell")), "cells-left")
 
     points = points.select(_cell(LEVELS).alias("cell"), "found", F.col("value").alias("has"), *[F.col(a).alias(f"to_{a}") for a in AXES])
     half = F.sqrt(_squared(*[F.col(f"to_{a}") - F.col(a) for a in AXES])) / 2
@@ -97,20 +98,23 @@ def around(points: DataFrame, radius_km: float, lat: str = "latitude", lon: str
     far = F.sqrt(_squared(*[F.greatest(F.abs(F.col(f"low_{a}") - F.col(f"at_{a}")), F.abs(F.col(f"high_{a}") - F.col(f"at_{a}"))) for a in AXES]))
     edge = 2 * math.sin(min(radius_km / EARTH_KM, math.pi) / 2)
     within, beyond = F.col("far") < edge - SLACK, F.col("near") > edge + SLACK
-    own = [F.col("place"), *[F.col(f"at_{a}") for a in AXES]]
-    left = places.select("place", *[F.col(a).alias(f"at_{a}") for a in AXES], F.lit(0).cast("long").alias("cell"))
+    own = ["place", *[f"at_{a}" for a in AXES], "enough"]
+    left = places.select("place", *[F.col(a).alias(f"at_{a}") for a in AXES], F.lit(None).cast("double").alias("enough"), F.lit(0).cast("long").alias("cell"))
     sums = [F.sum("n").alias("n"), F.sum("amount").alias("amount")]
     counted = []
     for level in range(1, LEVELS + 1):
         children = tree.filter(F.col("level") == level).drop("level")
         if level <= 2:  # at most 64 and 4,096 cells
             children = F.broadcast(children)
+        # Only the bound of each place is shuffled, not all the cells it is taken from.
         seen = left.join(children, "cell").withColumns({"near": near, "far": far})
-        enough = F.min(F.when(beyond & (F.col("n_usable") > 0), F.col("far"))).over(Window.partitionBy("place"))
+        nearer = seen.filter(beyond & (F.col("n_usable") > 0)).groupBy("place").agg(F.min("far").alias("nearer"))
+        left = left.join(nearer, "place", "left").withColumn("enough", F.least("enough", "nearer"))
         hopeless = beyond & ((F.col("n_usable") == 0) | (F.col("near") > F.col("enough") + SLACK))
-        seen = kept(seen.withColumn("enough", enough).filter(~F.coalesce(hopeless, F.lit(False))), "cells-around")
-        counted.append(seen.filter(within).groupBy("place").agg(*sums))
-        left = seen.filter(~within).select(*own, F.col("below").alias("cell"))
+        seen = left.join(children, "cell").withColumns({"near": near, "far": far}).filter(~F.coalesce(hopeless, F.lit(False)))
+        seen = kept(seen.select(*own, "below", "n", "amount", within.alias("inside")), "cells-around")
+        counted.append(seen.filter("inside").groupBy("place").agg(*sums))
+        left = seen.filter("not inside").select(*own, F.col("below").alias("cell"))
 
     last = places.select(_cell(LEVELS).alias("cell"), "n", "amount", "found", *AXES)
     half = F.sqrt(_squared(*[F.col(a) - F.col(f"at_{a}") for a in AXES])) / 2

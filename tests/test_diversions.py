@@ -6,8 +6,10 @@ import random
 
 import pytest
 
+from quayline.operators import sphere
 from quayline.plans.analyses.ports import congested_port_diversions
 from quayline.plans.analyses.routes import reroute_from_open_ports
+from quayline.sources import storage
 
 
 def dijkstra(roads, starts):
@@ -73,3 +75,22 @@ def test_diversions_equal_all_pairs(spark):
         else:
             assert (row.alt_ord, row.alt_port_name) == ranked[0][1:]
             assert row.distance_km == pytest.approx(ranked[0][0], abs=1e-4)
+
+
+def test_searches_shuffle_bounds_not_cells(spark, monkeypatch):
+    plans = []
+
+    def recorded(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return storage.kept(df, name)
+
+    monkeypatch.setattr(sphere, "kept", recorded)
+    rows = [(i, 1.0, True, 0.3 * i, 0.5 * i) for i in range(60)]
+    points = spark.createDataFrame(rows, "key long, amount double, usable boolean, latitude double, longitude double")
+    assert sphere.around(points, 100.0).count() == 60
+    ports = points.withColumnRenamed("amount", "value")
+    found = sphere.nearest_with_minimum(ports, ports)
+    assert found.filter("found = key").count() == 60
+    plans.append(found._jdf.queryExecution().optimizedPlan().toString())
+    # A window over the cells of a search would send every one of them through the shuffle.
+    assert not any("Window" in plan for plan in plans)
