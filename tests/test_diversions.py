@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from quayline.operators import sphere
+from quayline.operators import paths, sphere
 from quayline.plans.analyses.ports import congested_port_diversions
 from quayline.plans.analyses.routes import reroute_from_open_ports
 from quayline.sources import storage
@@ -50,6 +50,23 @@ def test_chains_equal_dijkstra(spark, seed, ports, cities, roads):
             assert r.start_port not in closed and dijkstra(table, [r.start_port])["city", r.destination_city] == r.chain_km
 
 
+def test_roads_that_shorten_nothing_are_left_out(spark, monkeypatch):
+    sizes = []
+
+    def recorded(df, name):
+        out = storage.kept(df, name)
+        if name == "edges":
+            sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(paths, "kept", recorded)
+    roads = [(f"p{i}", f"c{j}", 10.0 + i + j) for i in range(8) for j in range(8)] + [("c0", "far", 1.0)]
+    edges = spark.createDataFrame(roads, "a string, b string, length double")
+    found = paths.shortest_from_any(edges, spark.createDataFrame([("p0",), ("p1",)], "node string"))
+    assert {r.node: r.length for r in found.collect()}["far"] == 11.0
+    assert sizes[0] < 2 * len(roads) and sizes[1] < sizes[0] / 1.5
+
+
 def distance(a, b):
     (lat1, lon1), (lat2, lon2) = (map(math.radians, p) for p in (a, b))
     h = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
