@@ -2,22 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.schemas import ORD
 
 
+def _without_later(keys: Sequence[str], order: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Drops rows of a batch whose key has a row of lower ``order`` in the same batch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranked = pc.sort_indices(batch.column(order), null_placement="at_start")
+            places = pa.table([*[batch.column(k).take(ranked) for k in keys], np.arange(len(ranked))], names=[*keys, "__place"])
+            first = places.group_by(list(keys)).aggregate([("__place", "min")])["__place_min"].combine_chunks()
+            yield batch.take(ranked.take(first))
+
+    return run
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: str = ORD) -> DataFrame:
     """One row per key: the one with the lowest ``order``. NULL keys are equal; text compares exactly.
 
-    ``row_number() = 1`` is planned as a map-side partial group limit before the shuffle,
-    so a key repeated a billion times sends one row per map task, not a billion.
+    Repeats within a batch go before the shuffle, so a key repeated a billion times sends one
+    row per batch. Rows are sorted after the shuffle only: sorting a whole input split takes
+    more memory than a task has, and then goes through the disk.
     """
     w = Window.partitionBy(*keys).orderBy(F.col(order).asc())
-    return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
+    dealt = df.mapInArrow(_without_later(keys, order), df.schema).repartition(*keys)
+    return dealt.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
 def table_flag(df: DataFrame, predicate: Column) -> Column:

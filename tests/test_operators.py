@@ -159,3 +159,13 @@ def test_zero_filled_counts(spark):
     df = spark.createDataFrame([("A", "x"), ("A", "x"), ("B", "y"), (None, "z"), ("C", None)], "r STRING, c STRING")
     got = {(x.r, x.c): x.n for x in zero_filled_counts(df, "r", "c", "n").collect()}
     assert got == {("A", "x"): 2, ("A", "y"): 0, ("B", "x"): 0, ("B", "y"): 1}
+
+
+def test_first_rows_of_a_frequent_key_and_missing_keys(spark):
+    df = spark.range(5000).selectExpr("5000 - id as _ord", "if(id % 10 = 0, null, 'often') as k", "if(id % 2 = 0, null, 9007199254740992L + id % 3) as n")
+    want = {}
+    for r in df.orderBy("_ord").collect():
+        want.setdefault((r.k, r.n), r._ord)
+    found = keep_first(df, ["k", "n"])
+    assert {(r.k, r.n): r._ord for r in found.collect()} == want and found.count() == len(want) == 5
+    assert found.columns == ["_ord", "k", "n"]

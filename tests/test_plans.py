@@ -29,6 +29,8 @@ def test_first_row_per_key_limits_before_the_shuffle(spark):
     df = clean_routes(read_table(spark, os.path.join(data_root(), "sf0.001"), "route_legs"))
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in text and "Partial" in text
+    before_shuffle = plan_text(df).split("Exchange hashpartitioning(start_port")[1]
+    assert "MapInArrow" in before_shuffle and "Sort" not in before_shuffle
 
 
 def shuffled_columns(df) -> list[dict[str, str]]:
@@ -54,6 +56,14 @@ def test_whole_tables_are_shuffled_as_narrow_rows(spark):
     assert all(set(columns) <= set(raw.columns) for columns in shuffled_columns(clean_routes(raw)) if "start_port" in columns)
 
 
+def test_no_task_groups_a_whole_split_to_profile_it(spark):
+    from quayline.operators.profile import quality_profile
+
+    text = plan_text(quality_profile(spark.range(100).selectExpr("id % 7 as a", "id % 3 as b"), "t"))
+    before_shuffle = text.split("Exchange hashpartitioning(__digest0")[1]
+    assert "Aggregate" not in before_shuffle and "MapInArrow" in before_shuffle
+
+
 def test_scans_read_only_needed_columns(spark):
     df = jobs.route_summary(spark, os.path.join(data_root(), "sf0.001"))
     text = plan_text(df)
