@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quayline.llm import byte_bpe, exact_dedup, packing, quality, queries, repeated_text
+from quayline.llm import byte_bpe, common, exact_dedup, packing, quality, queries, repeated_text
 from quayline.llm import secret_scan, simhash_dedup, toxicity, url_filter, vector_search
 from quayline.llm.components import components
 
@@ -353,6 +353,27 @@ def test_repeated_bytes_equal_brute_force(docs, no_docs):
     assert repeated_text.remove_repeats(no_docs).count() == 0
 
 
+def test_only_blocks_with_repeated_anchors_are_stored(spark):
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abcdefgh ", k=3000)) for _ in range(40)]
+    texts[7] = texts[3]
+    rows = spark.createDataFrame([(0, i, t) for i, t in enumerate(texts)], "_file long, _row long, _text string")
+    assert {r._row for r in repeated_text.find_blocks(rows).select("_row").distinct().collect()} == {3, 7}
+
+
+def test_repeats_between_unique_texts_with_shuffled_joins(spark, monkeypatch):
+    monkeypatch.setattr(common, "BROADCAST_ROWS", -1)
+    rng = random.Random(5)
+    rows, kept = [], {}
+    for i in range(60):
+        a, b, c, again = ("".join(rng.choices("abcdefgh ", k=rng.randint(400, 900))) for _ in range(4))
+        again = again if i % 3 == 0 else ""
+        rows.append((i, f"{a}<{again}>{b}({again}){c}"))
+        kept[i] = f"{a}<>{b}(){c}".encode()
+    found = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 60 and {r._id: bytes(r.kept) for r in found} == kept
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(400, 16)).tolist()
